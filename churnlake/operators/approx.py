@@ -44,15 +44,26 @@ def approx_distinct_per_column(extract: DataFrame, columns: Sequence[str] = RAW_
     ``exact_below`` are then counted exactly in a second pass; those columns have
     few values, so their partial aggregates stay small.
     """
-    sketch = extract.agg(*[F.approx_count_distinct(c, rsd).alias(f"_{i}") for i, c in enumerate(columns)])
-    estimates = sketch.first()
-    small = [c for i, c in enumerate(columns) if estimates[f"_{i}"] < exact_below]
-    exact = {}
-    if small:
-        row = extract.agg(*[F.count_distinct(c).alias(f"_{i}") for i, c in enumerate(small)]).first()
-        exact = {c: row[f"_{i}"] for i, c in enumerate(small)}
-    rows = [(c, int(exact.get(c, estimates[f"_{i}"]))) for i, c in enumerate(columns)]
-    return extract.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    def long(cols):
+        # In-task unpivot to (column_name, value); NULL values never count.
+        return extract.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols
+        ])).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull())
+
+    # One sketch per column group keeps each aggregation buffer small.
+    sketch = long(columns).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
+    estimates = {r["column_name"]: r["approx_distinct"] for r in sketch.collect()}
+    rows = [(c, int(estimates.get(c, 0))) for c in columns]
+    result = extract.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    small = [c for c, n in rows if n < exact_below]
+    if not small:
+        return result
+    # Exact counts for the low-cardinality columns: distinct (column, value) pairs
+    # with a partial aggregate per task, then a count per column.
+    exact = long(small).distinct().groupBy("column_name").agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
+    return result.join(F.broadcast(exact), "column_name", "left").select(
+        "column_name", F.coalesce("_exact", "approx_distinct").cast("bigint").alias("approx_distinct"))
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,

@@ -71,38 +71,65 @@ def subscriber_state_as_of(staging: DataFrame, changes: DataFrame, as_of) -> Dat
     return apply_changes(staging, winners, stamp_col=CHANGED_AT)
 
 
-# --- Incremental application with stored progress ----------------------------------
+# --- Incremental application to a stored table ------------------------------------
+#
+# The stored form of a change-maintained staging table carries, per customer, the
+# position of the last change applied (``_changed_at``, ``_change_id``) and keeps a
+# tombstone row (``_deleted``) for removed customers. A batch only applies changes
+# newer than the stored position, so an older change arriving late never
+# overwrites a newer one, and applying the same batch twice changes nothing.
+
+STORED_EXTRA = ("_key", "_changed_at", "_change_id", "_deleted")
+
+
+def to_stored(staging: DataFrame) -> DataFrame:
+    """A staging table in stored form (no change applied yet, no tombstones)."""
+    return staging.select(
+        *SILVER_COLUMNS,
+        F.col("customer_id").alias("_key"),
+        F.lit(None).cast("timestamp_ntz").alias("_changed_at"),
+        F.lit(None).cast("bigint").alias("_change_id"),
+        F.lit(False).alias("_deleted"),
+    )
 
-APPLIED_COLUMNS = (RAW_KEY, CHANGED_AT, CHANGE_ID, CHANGE_OP)
 
+def from_stored(stored: DataFrame) -> DataFrame:
+    """The live staging rows of a stored table."""
+    return stored.where(~F.col("_deleted")).select(*SILVER_COLUMNS)
 
-def merge_batch(staging: DataFrame, applied: DataFrame, batch: DataFrame, run_ts=None
-                ) -> tuple[DataFrame, DataFrame]:
-    """Apply one batch of changes to a stored staging table.
 
-    ``applied`` holds, per customer, the position (changed_at, change_id) and op of
-    the last change applied, deletes included, so a late older change never
-    overwrites a newer one and re-applying a batch changes nothing. Returns the
-    new staging table and the new applied-positions table.
-    """
+def newer_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's winning change per customer, kept only when newer than the stored position."""
     winners = latest_changes(usable_changes(batch))
-    prev = applied.select(F.col(RAW_KEY).alias("_k"), F.col(CHANGED_AT).alias("_at"),
-                          F.col(CHANGE_ID).alias("_id"))
-    joined = winners.join(prev, winners[RAW_KEY] == prev["_k"], "left")
-    newer = joined.where(
-        prev["_k"].isNull()
+    pos = stored.where(F.col("_changed_at").isNotNull()).select(
+        F.col("_key").alias("_k"), F.col("_changed_at").alias("_at"), F.col("_change_id").alias("_id"))
+    joined = winners.join(pos, winners[RAW_KEY] == pos["_k"], "left")
+    return joined.where(
+        pos["_k"].isNull()
         | (F.col(CHANGED_AT) > F.col("_at"))
         | ((F.col(CHANGED_AT) == F.col("_at")) & (F.col(CHANGE_ID) > F.col("_id")))
     ).drop("_k", "_at", "_id")
-    new_staging = apply_changes(staging, newer, run_ts=run_ts)
-    moved = newer.select(*APPLIED_COLUMNS)
-    keep = applied.join(moved.select(F.col(RAW_KEY).alias("_k")), applied[RAW_KEY] == F.col("_k"), "left_anti")
-    return new_staging, keep.select(*APPLIED_COLUMNS).unionByName(moved)
 
 
-def empty_applied(spark) -> DataFrame:
-    return spark.createDataFrame([], f"{RAW_KEY} string, {CHANGED_AT} timestamp_ntz, "
-                                     f"{CHANGE_ID} bigint, {CHANGE_OP} string")
+def merge_stored(stored: DataFrame, newer: DataFrame, run_ts=None) -> DataFrame:
+    """Apply already-filtered winning changes to a stored table (see :func:`newer_changes`)."""
+    keys = newer.select(F.col(RAW_KEY).alias("_k"))
+    untouched = stored.join(keys, stored["_key"] == keys["_k"], "left_anti")
+    cleaned = clean_change_rows(newer.select(*newer.columns, F.col(RAW_KEY).alias("_key")), run_ts=run_ts)
+    deleted = F.col(CHANGE_OP) == OP_DELETE
+    applied = cleaned.select(
+        *[F.when(deleted, F.lit(None)).otherwise(F.col(c)).cast(untouched.schema[c].dataType).alias(c)
+          for c in SILVER_COLUMNS],
+        F.col("_key"), F.col(CHANGED_AT).alias("_changed_at"), F.col(CHANGE_ID).alias("_change_id"),
+        deleted.alias("_deleted"),
+    )
+    return untouched.select(*SILVER_COLUMNS, *STORED_EXTRA).unionByName(applied)
+
+
+def replaced_rows(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """Live stored rows that a batch replaces or removes."""
+    keys = newer.select(F.col(RAW_KEY).alias("_k"))
+    return from_stored(stored.join(keys, stored["_key"] == keys["_k"], "left_semi"))
 
 
 # --- History and transitions --------------------------------------------------------

@@ -22,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -57,3 +58,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work tables")
     return os.path.join(base.rstrip("/"), *parts)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; when the session names none (a local run), a new
+    temporary folder is created and set for this session."""
+    base = checkpoint_dir(spark)
+    if not base:
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnlake-"))
+        base = checkpoint_dir(spark)
+    return base

@@ -63,34 +63,49 @@ def scan_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str],
     )
 
 
-def read_delivered(spark: SparkSession, landing_dir: str, required: Sequence[str] = RAW_COLUMNS,
-                   glob: str = "*.csv", only: Sequence[str] | None = None) -> DataFrame:
-    """All delivered CSV files of a folder as one raw frame, bound by header name.
+def read_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Delivered CSV files as one raw frame, columns bound by each file's header names.
 
-    Fails when the folder holds no CSV file or a file lacks a required column.
-    ``only`` restricts the read to the given base names. The frame must be
-    materialised under :func:`one_file_per_task` for correct line numbers.
+    Files are grouped by header line (one short read per file) and each group is
+    scanned with its own schema. Fails when a file lacks a required column. The
+    frame must be materialised under :func:`one_file_per_task` for correct line
+    numbers.
     """
-    listing = fsu.list_files(spark, landing_dir, glob).select("path", "file_name").collect()
-    if only is not None:
-        wanted = set(only)
-        listing = [r for r in listing if r["file_name"] in wanted]
-    if not listing:
-        raise NoDeliveredFiles(f"no {glob} file in {landing_dir}")
+    if not paths:
+        raise NoDeliveredFiles("no delivered file to read")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for r in sorted(listing, key=lambda r: r["file_name"]):
-        header = tuple(_split_header(fsu.read_first_line(spark, r["path"])))
+    for path in sorted(paths, key=fsu.base_name):
+        header = tuple(_split_header(fsu.read_first_line(spark, path)))
+        if not header:
+            continue  # an empty file delivers no header and no rows
         missing = [c for c in required if c not in header]
         if missing:
-            raise MissingColumnsError(f"{r['file_name']} lacks required columns {missing}")
-        groups.setdefault(header, []).append(r["path"])
-    frames = [scan_csv(spark, paths, header, required) for header, paths in groups.items()]
+            raise MissingColumnsError(f"{fsu.base_name(path)} lacks required columns {missing}")
+        groups.setdefault(header, []).append(path)
+    if not groups:
+        schema = ", ".join(f"`{c}` string" for c in required)
+        return spark.createDataFrame([], f"{schema}, {SOURCE_FILE} string, {LINE_NUMBER} bigint")
+    frames = [scan_csv(spark, group, header, required) for header, group in groups.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
+def delivered_paths(spark: SparkSession, landing_dir: str, glob: str = "*.csv") -> list[str]:
+    """Paths of the delivered files in a landing folder; fails when there is none."""
+    paths = [r["path"] for r in fsu.list_files(spark, landing_dir, glob).select("path").collect()]
+    if not paths:
+        raise NoDeliveredFiles(f"no {glob} file in {landing_dir}")
+    return paths
+
+
+def read_delivered(spark: SparkSession, landing_dir: str, required: Sequence[str] = RAW_COLUMNS,
+                   glob: str = "*.csv") -> DataFrame:
+    """All delivered CSV files of a folder as one raw frame (see :func:`read_files`)."""
+    return read_files(spark, delivered_paths(spark, landing_dir, glob), required)
+
+
 @contextmanager
 def one_file_per_task(spark: SparkSession):
     """Plan file scans with one file per task while the block runs (restored after)."""
@@ -121,18 +136,21 @@ def land_bronze(spark: SparkSession, landing_dir: str, bronze_path: str,
     return spark.read.parquet(bronze_path)
 
 
-def append_bronze(spark: SparkSession, landing_dir: str, bronze_path: str, file_names: Sequence[str],
-                  required: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Land only the named files, replacing any earlier landing of those files.
+def append_bronze_paths(spark: SparkSession, paths: Sequence[str], bronze_path: str,
+                        required: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+    """Land only the given files, replacing any earlier landing of those same files.
 
-    The bronze table is stored partitioned by file, so re-landing a file after an
-    interrupted run overwrites that file's partition and nothing else.
+    This bronze table is stored partitioned by file, so re-landing a file after an
+    interrupted run overwrites that file's partition and nothing else. Returns
+    the landed rows of these files.
     """
-    raw = read_delivered(spark, landing_dir, required, only=file_names)
+    raw = read_files(spark, paths, required)
     with one_file_per_task(spark):
         (raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(SOURCE_FILE).parquet(bronze_path))
-    return spark.read.parquet(bronze_path).where(F.col(SOURCE_FILE).isin(*file_names))
+    names = [fsu.base_name(p) for p in paths]
+    landed = spark.read.parquet(bronze_path).where(F.col(SOURCE_FILE).isin(*names))
+    return landed.select(*required, SOURCE_FILE, LINE_NUMBER)
 
 
 def source_manifest(spark: SparkSession, landing_dir: str, bronze: DataFrame | None = None,
@@ -142,8 +160,8 @@ def source_manifest(spark: SparkSession, landing_dir: str, bronze: DataFrame | N
     source label and landing time. Files without data rows count 0."""
     listing = fsu.list_files(spark, landing_dir, glob)
     if bronze is None:
-        names = [r["file_name"] for r in listing.select("file_name").collect()]
-        bronze = read_delivered(spark, landing_dir, only=names) if names else None
+        paths = [r["path"] for r in listing.select("path").collect()]
+        bronze = read_files(spark, paths) if paths else None
     if bronze is not None:
         counts = bronze.groupBy(F.col(SOURCE_FILE).alias("file_name")).agg(F.count(F.lit(1)).alias("_rows"))
         listing = listing.join(counts, "file_name", "left")

@@ -1,0 +1,65 @@
+"""Exactly-once state for ``foreachBatch`` sinks: one committed folder per batch.
+
+A batch writes every table it maintains under ``<root>/epoch=<id>/`` and then a
+commit marker. Readers take the newest committed epoch. A batch that Spark
+replays after a failure finds its epoch already committed and is skipped; a
+batch that failed mid-write left no marker, so its folder is simply rewritten.
+Older epochs are removed once a newer one is committed (they were written by
+this same store).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnlake.sources import files as fsu
+
+_MARKER = "_COMMITTED"
+
+
+class EpochStore:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keep = keep
+
+    def _dir(self, epoch: int) -> str:
+        return f"{self.root}/epoch={epoch:012d}"
+
+    def committed(self) -> list[int]:
+        out = []
+        for p in fsu.list_paths(self.spark, self.root):
+            name = fsu.base_name(p)
+            if name.startswith("epoch=") and fsu.exists(self.spark, f"{p}/{_MARKER}"):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def latest(self) -> int | None:
+        c = self.committed()
+        return c[-1] if c else None
+
+    def read(self, name: str, epoch: int | None = None) -> DataFrame | None:
+        epoch = self.latest() if epoch is None else epoch
+        if epoch is None:
+            return None
+        return self.spark.read.parquet(f"{self._dir(epoch)}/{name}")
+
+    def commit(self, epoch: int, tables: dict[str, DataFrame]) -> None:
+        """Write every table of one batch, then mark the batch committed."""
+        base = self._dir(epoch)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
+        fs, marker = fsu._hadoop_fs(self.spark, f"{base}/{_MARKER}")
+        fs.create(marker, True).close()
+        for old in self.committed()[:-self.keep]:
+            fsu.delete_own(self.spark, self._dir(old))
+
+    def apply(self, epoch: int, step: Callable[[int | None], dict[str, DataFrame]]) -> bool:
+        """Run ``step(previous_epoch)`` and commit its tables, unless ``epoch`` is already in."""
+        last = self.latest()
+        if last is not None and last >= epoch:
+            return False
+        self.commit(epoch, step(last))
+        return True
