@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import approx, changes as ch, compare, quality
 from churnlake.plans import gold, insights, silver
-from churnlake.plans.pipeline import validate_layers
+from churnlake.plans import pipeline
 from churnlake.schema import SILVER_FIELDS
 from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.landing import append_history, read_history
@@ -154,9 +154,9 @@ def check_constraints(spark, tables_dir):
     return silver.check_constraints(silver.build_silver(_extract(spark, tables_dir)))
 
 
-def validate_layers_job(spark, tables_dir):
+def validate_layers(spark, tables_dir):
     bronze = _extract(spark, tables_dir)
-    return validate_layers(bronze, silver.build_silver(bronze))
+    return pipeline.validate_layers(bronze, silver.build_silver(bronze))
 
 
 def bronze_profile(spark, tables_dir):
