@@ -5,8 +5,8 @@ stream), so ``received_at`` serves as the event-time column for state cleanup:
 
 * deduplication keeps a change_id only while a copy can still arrive
   (``dropDuplicatesWithinWatermark`` with the redelivery window as delay);
-* day windows on ``changed_at`` close once the watermark passes them, and the
-  exact lateness rule (received by window end + 2 days) is a row filter;
+* day windows on ``changed_at`` are counted in a small per-batch state and close
+  once arrivals pass the window end + 2 days (the lateness rule);
 * merges into the staging table run in ``foreachBatch`` against an
   :class:`~churnlake.streaming.state.EpochStore`, so restarts apply each batch once.
 """
@@ -26,7 +26,8 @@ from churnlake.schema import CHANGE_ID, CHANGE_OP, CHANGED_AT, RAW_KEY, RECEIVED
 from churnlake.streaming.state import EpochStore
 
 REDELIVERY_WINDOW = "2 days"
-LATENESS_MICROS = 2 * 24 * 3600 * 1_000_000
+DAY_MICROS = 24 * 3600 * 1_000_000
+LATENESS_MICROS = 2 * DAY_MICROS
 
 
 def change_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -44,8 +45,14 @@ def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def dedup_changes_stream(changes: DataFrame, delay: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop redelivered copies; a change_id is forgotten ``delay`` after it was received."""
-    return changes.withWatermark(RECEIVED_AT, delay).dropDuplicatesWithinWatermark([CHANGE_ID])
+    """Drop redelivered copies; a change_id is forgotten ``delay`` after it was received.
+
+    Watermarks need a zoned timestamp, so the wall-clock arrival time is read as
+    one in the session time zone just for the state cleanup.
+    """
+    return (changes.withColumn("_arrival", F.col(RECEIVED_AT).cast("timestamp"))
+            .withWatermark("_arrival", delay).dropDuplicatesWithinWatermark([CHANGE_ID])
+            .drop("_arrival"))
 
 
 def write_deduplicated(changes: DataFrame, path: str, checkpoint: str, available_now: bool = True
@@ -72,39 +79,95 @@ def write_quarantine(changes: DataFrame, quarantine_path: str, checkpoint: str,
                   checkpoint, available_now).start(quarantine_path)
 
 
-def _day_window(changes: DataFrame, lateness_micros: int = LATENESS_MICROS) -> DataFrame:
-    """Deduplicated changes with a change time, tagged with their day window, counting
-    only those received by window end + lateness."""
-    usable = dedup_changes_stream(changes).where(F.col(CHANGED_AT).isNotNull())
+def _counted(changes: DataFrame, keys, lateness_micros: int = LATENESS_MICROS) -> DataFrame:
+    """Counts per (window_start, *keys) of a batch of deduplicated changes, plus the
+    batch's latest arrival time in every row."""
+    usable = changes.where(F.col(CHANGED_AT).isNotNull())
     start = F.date_trunc("day", F.col(CHANGED_AT)).cast("timestamp_ntz")
-    tagged = usable.withColumn("window_start", start).withColumn(
-        "window_end", F.col("window_start") + F.expr("INTERVAL 1 DAY"))
-    deadline = F.timestamp_add("MICROSECOND", F.lit(lateness_micros), F.col("window_end"))
-    return tagged.where(F.col(RECEIVED_AT) <= deadline)
+    tagged = usable.withColumn("window_start", start)
+    deadline = F.timestamp_add("MICROSECOND", F.lit(lateness_micros + DAY_MICROS), F.col("window_start"))
+    return tagged.where(F.col(RECEIVED_AT) <= deadline).groupBy("window_start", *keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("changes"))
 
 
-def daily_counts_stream(changes: DataFrame) -> DataFrame:
-    """Counted changes per (day of change, op), emitted once each day is closed.
+def close_windows(open_counts: DataFrame, closed: DataFrame, batch_counts: DataFrame, keys,
+                  arrived_until, lateness_micros: int = LATENESS_MICROS, close_all: bool = False
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Fold a batch's counts into the open day windows and move the days that can no
+    longer change (arrivals passed window end + lateness) to the closed table."""
+    merged = open_counts.unionByName(batch_counts).groupBy("window_start", *keys).agg(
+        F.sum("changes").cast("bigint").alias("changes"))
+    deadline = F.timestamp_add("MICROSECOND", F.lit(lateness_micros + DAY_MICROS), F.col("window_start"))
+    done = F.lit(True) if close_all else (F.lit(arrived_until).cast("timestamp_ntz") > deadline)
+    return merged.where(~done), closed.unionByName(merged.where(done))
 
-    Windows are grouped on ``changed_at`` with a watermark of 3 days (one day of
-    window plus the 2-day lateness), which is late enough that no message the
-    lateness rule still counts can be dropped, and bounds the state.
+
+def windowed_counts_stream(spark: SparkSession, changes: DataFrame, keys, state_root: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Count deduplicated changes per day of change and ``keys`` as they stream in.
+
+    A message counts only if received by its day's end + 2 days. Open days are
+    kept in a small per-batch state (at most the last three days); a day moves to
+    the closed table once arrivals pass its deadline, so each day is emitted once.
     """
-    tagged = _day_window(changes).withWatermark(CHANGED_AT, "3 days")
-    g = tagged.groupBy(F.window(CHANGED_AT, "1 day"), CHANGE_OP).agg(
-        F.count(F.lit(1)).cast("bigint").alias("changes"))
-    return g.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("window.end").cast("timestamp_ntz").alias("window_end"), CHANGE_OP, "changes")
+    store = EpochStore(spark, state_root)
+    empty = spark.createDataFrame([], "window_start timestamp_ntz, " + ", ".join(
+        f"{k} string" for k in keys) + ", changes bigint")
+
+    def fold(batch: DataFrame, epoch: int) -> None:
+        # The batch comes out of the stateful deduplication: evaluate it once.
+        batch = batch.persist()
+        try:
+            _fold(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    def _fold(batch: DataFrame, epoch: int) -> None:
+        last = batch.agg(F.max(RECEIVED_AT)).first()[0]
+        if last is None:
+            return
 
+        def step(prev):
+            open_counts = store.read("open", prev) if prev is not None else empty
+            closed = store.read("closed", prev) if prev is not None else empty
+            seen = store.read("arrived", prev).first()[0] if prev is not None else None
+            until = max(x for x in (seen, last) if x is not None)
+            still_open, now_closed = close_windows(open_counts, closed, _counted(batch, keys), keys, until)
+            arrived = spark.createDataFrame([(until,)], "arrived_until timestamp_ntz")
+            return {"open": still_open, "closed": now_closed, "arrived": arrived}
 
-def frequent_changers_stream(changes: DataFrame, min_changes: int = 5) -> DataFrame:
-    """(change_date, customer) pairs with at least ``min_changes`` counted changes,
-    emitted once the day is closed."""
-    tagged = _day_window(changes).withWatermark(CHANGED_AT, "3 days")
-    g = tagged.groupBy(F.window(CHANGED_AT, "1 day"), RAW_KEY).agg(F.count(F.lit(1)).alias("changes"))
-    return g.where(F.col("changes") >= min_changes).select(
-        F.to_date(F.col("window.start")).alias("change_date"), F.col(RAW_KEY).alias("customer_id"),
-        F.col("changes").cast("bigint"))
+        store.apply(epoch, step)
+
+    return _start(dedup_changes_stream(changes).writeStream.foreachBatch(fold), checkpoint, available_now).start()
+
+
+def finish_windows(spark: SparkSession, state_root: str, keys) -> None:
+    """End of feed: close every open day (no more messages can arrive)."""
+    store = EpochStore(spark, state_root)
+    last = store.latest()
+    if last is None:
+        return
+    open_counts, closed = store.read("open", last), store.read("closed", last)
+    empty = open_counts.limit(0)
+    _, all_closed = close_windows(open_counts, closed, empty, keys, None, close_all=True)
+    store.commit(last + 1, {"open": empty, "closed": all_closed, "arrived": store.read("arrived", last)})
+
+
+def read_closed_windows(spark: SparkSession, state_root: str) -> DataFrame | None:
+    return EpochStore(spark, state_root).read("closed")
+
+
+def daily_counts(closed: DataFrame) -> DataFrame:
+    """Closed day windows as (window_start, window_end, op, changes)."""
+    return closed.select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz").alias("window_end"),
+        CHANGE_OP, "changes")
+
+
+def frequent_changers(closed: DataFrame, min_changes: int = 5) -> DataFrame:
+    """Closed (day, customer) windows with at least ``min_changes`` counted changes."""
+    return closed.where(F.col("changes") >= min_changes).select(
+        F.to_date("window_start").alias("change_date"), F.col(RAW_KEY).alias("customer_id"), "changes")
 
 
 def write_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -176,6 +239,8 @@ def upsert_stream(spark: SparkSession, changes: DataFrame, initial_staging: Data
     store = EpochStore(spark, state_root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+
         def step(prev):
             stored = store.read("stored", prev) if prev is not None else to_stored(initial_staging)
             # Reused by every table this batch writes; recomputed from the batch if lost.

@@ -22,7 +22,8 @@ from churnlake.streaming.state import EpochStore
 def file_arrivals(spark: SparkSession, landing_dir: str, glob: str = "*.csv",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of newly arrived file paths in ``landing_dir`` (contents are not read)."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+              .schema("path string, modificationTime timestamp, length bigint, content binary"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(landing_dir).select("path")
