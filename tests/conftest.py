@@ -44,3 +44,11 @@ def spark():
 @pytest.fixture()
 def workdir() -> str:
     return tempfile.mkdtemp(prefix="churnlake-test-")
+
+
+@pytest.fixture(scope="session")
+def sf_odd(data_root) -> str:
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
