@@ -68,16 +68,24 @@ def map_to_boolean(c, trues, falses) -> Column:
     return F.when(c.isin(*trues), F.lit(True)).when(c.isin(*falses), F.lit(False))
 
 
+def _capitalize(c: Column) -> Column:
+    # First character upper-cased, the rest lower-cased.
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+
+
 def title_case(c) -> Column:
     """Capitalise every run of letters and lower-case the rest of the run.
 
     A word starts after any non-letter, so 'non-binary' gives 'Non-Binary' and
-    ' female' gives ' Female'. NULL stays NULL. Common values skip the regex.
+    ' female' gives ' Female'. NULL stays NULL. Common values and single words
+    skip the split into letter runs.
     """
     c = _col(c)
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    titled = F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
-    return F.when(c.isin("Male", "Female"), c).otherwise(titled)
+    titled = F.array_join(F.transform(runs, _capitalize), "")
+    return (F.when(c.isin("Male", "Female"), c)
+            .when(c.rlike(r"^\p{L}+$"), _capitalize(c))
+            .otherwise(titled))
 
 
 def replace_values(c, mapping: dict) -> Column:

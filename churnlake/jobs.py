@@ -29,12 +29,24 @@ CHANGES = "subscriber_changes"
 AS_OF = "2026-04-01 00:00:00"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A table of the folder; with ``spread``, spread over all cores when its files
+    give fewer splits than there are cores.
+
+    Large inputs split into far more tasks than there are cores and are returned
+    as scanned. Spreading a small table stored as one or two row groups costs a
+    shuffle of that small table and pays off before per-row parsing work.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def _extract(spark, d):
-    return read_table(spark, d, EXTRACT)
+    return read_table(spark, d, EXTRACT, spread=True)
 
 
 def _staging(spark, d):
