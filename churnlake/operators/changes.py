@@ -12,10 +12,11 @@ row per task in the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.operators.dedup import keep_last
+from churnlake.operators.sequence import day_chunk, ordered_walk
 from churnlake.plans.silver import clean_change_rows
 from churnlake.schema import (
     CHANGE_ID, CHANGE_OP, CHANGED_AT, OP_DELETE, OP_UPSERT, RAW_KEY, RECEIVED_AT, SILVER_COLUMNS,
@@ -160,20 +161,24 @@ def subscriber_history(staging: DataFrame, changes: DataFrame) -> DataFrame:
 
     The staging row is version 1 (valid from its ingestion time); each later upsert
     starts a version at its change time; a version ends at the customer's next
-    change of either kind; deletes start no version.
+    change of either kind; deletes start no version. Each customer's events are
+    walked per day of change (see :func:`~churnlake.operators.sequence.ordered_walk`),
+    so a customer changed very often is spread over many tasks.
     """
     ev = _events(staging, changes)
-    order = Window.partitionBy("customer_id").orderBy("_seq", "_ts", F.col(CHANGE_ID).asc_nulls_first())
-    ev = ev.withColumn("valid_to", F.lead("_ts").over(order))
-    versions = ev.where(F.col("_kind") != OP_DELETE)
-    vorder = Window.partitionBy("customer_id").orderBy("_seq", "_ts", F.col(CHANGE_ID).asc_nulls_first())
+    walked = ordered_walk(
+        ev, "customer_id",
+        chunk=day_chunk(F.col("_ts"), before=F.col("_seq") == 0),
+        order=[F.col("_seq"), F.col("_ts"), F.col(CHANGE_ID).asc_nulls_first()],
+        value=F.col("_ts"), flag=F.col("_kind") != OP_DELETE)
+    versions = walked.where(F.col("_kind") != OP_DELETE)
     return versions.select(
         "customer_id",
-        F.row_number().over(vorder).cast("int").alias("version"),
+        F.col("_running").cast("int").alias("version"),
         F.col(CHANGE_ID),
         F.col("_ts").cast("timestamp_ntz").alias("valid_from"),
-        F.col("valid_to").cast("timestamp_ntz"),
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("_next.v").cast("timestamp_ntz").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
         *HISTORY_VALUES,
     )
 
@@ -187,13 +192,13 @@ def contract_transitions(staging: DataFrame, changes: DataFrame) -> DataFrame:
                           F.lit(None).cast("bigint").alias("_id"), F.col("contract_type").alias("_contract"))
     ups = usable.select(F.col(RAW_KEY).alias("_key"), F.lit(1).alias("_seq"), F.col(CHANGED_AT).alias("_ts"),
                         F.col(CHANGE_ID).alias("_id"), F.col("Contract").alias("_contract"))
-    ev = base.unionByName(ups)
-    w = Window.partitionBy("_key").orderBy("_seq", "_ts", "_id")
-    prev = F.lag(F.struct(F.col("_contract").alias("c"))).over(w)
-    steps = ev.select("_seq", "_contract", prev.alias("_prev")).where(
-        (F.col("_seq") == 1) & F.col("_prev").isNotNull())
-    moved = steps.where(~F.col("_prev.c").eqNullSafe(F.col("_contract")))
-    return moved.groupBy(F.col("_prev.c").alias("from_contract"), F.col("_contract").alias("to_contract")).agg(
+    walked = ordered_walk(
+        base.unionByName(ups), "_key",
+        chunk=day_chunk(F.col("_ts"), before=F.col("_seq") == 0),
+        order=[F.col("_seq"), F.col("_ts"), F.col("_id")], value=F.col("_contract"))
+    steps = walked.where((F.col("_seq") == 1) & F.col("_prev").isNotNull())
+    moved = steps.where(~F.col("_prev.v").eqNullSafe(F.col("_contract")))
+    return moved.groupBy(F.col("_prev.v").alias("from_contract"), F.col("_contract").alias("to_contract")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transitions"))
 
 
