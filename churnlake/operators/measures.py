@@ -65,3 +65,28 @@ def aggregate(df: DataFrame, keys: Sequence[str], aggs: list[Column], having: Co
 def min_support(df: DataFrame, count_col: str, n: int = 10) -> DataFrame:
     """Keep groups with at least ``n`` rows (inclusive)."""
     return df.where(F.col(count_col) >= n)
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Three-valued row filter: rows where ``predicate`` is true (NULL drops the row)."""
+    return df.where(predicate)
+
+
+def rounded_measures(df: DataFrame, keys: Sequence[str], sums: dict[str, tuple[int, int]] | None = None,
+                     means: dict[str, tuple[int, int, int]] | None = None) -> DataFrame:
+    """Exact sums and means per group, rounded half away from zero once.
+
+    ``sums`` maps column -> (precision, scale) of the rounded sum; ``means`` maps
+    column -> (value scale, result scale, precision). Output columns are
+    ``sum_<col>`` and ``avg_<col>``.
+    """
+    sums, means = sums or {}, means or {}
+    aggs = [F.sum(c).alias(f"_{c}_total") for c in sums]
+    for c in means:
+        aggs += sum_and_count(c)
+    g = aggregate(df, keys, aggs or [F.count(F.lit(1)).alias("_rows")])
+    return g.select(
+        *keys,
+        *[F.round(F.col(f"_{c}_total"), s).cast(f"decimal({p},{s})").alias(f"sum_{c}") for c, (p, s) in sums.items()],
+        *[mean_of(c, vs, s, p, f"avg_{c}") for c, (vs, s, p) in means.items()],
+    )

@@ -229,3 +229,14 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def invalid_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """One row with the number of rows breaking each rule (a NULL result is not counted)."""
+    return df.agg(*[F.count_if(rule).cast("bigint").alias(name) for name, rule in rules.items()])
+
+
+def value_distribution(df: DataFrame, col: str) -> DataFrame:
+    """Rows per value of a column (NULL is its own value), ordered by value, NULL last."""
+    return (df.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+            .orderBy(F.col(col).asc_nulls_last()))

@@ -8,7 +8,7 @@ raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.parsing import null_if_missing
@@ -17,6 +17,7 @@ from churnlake.operators.cleaning import (
     apply_table_schema, repair_subscribers, stamp_batch, standardize_subscribers,
 )
 from churnlake.operators.dedup import duplicate_rows, keep_first
+from churnlake.operators.quality import invalid_counts, value_distribution
 from churnlake.schema import (
     LINE_NUMBER, MAX_LENGTHS, NONNEGATIVE_COLUMNS, RAW_KEY, SILVER_COLUMNS, SILVER_FIELDS, SOURCE_FILE,
 )
@@ -99,8 +100,8 @@ def silver_validation(silver: DataFrame) -> DataFrame:
 
 
 def segment_distribution(silver: DataFrame) -> DataFrame:
-    """Rows per customer_segment, as a table (segment, count)."""
-    return silver.groupBy("customer_segment").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    """Rows per customer_segment, as a table (segment, count), segment ascending."""
+    return value_distribution(silver, "customer_segment")
 
 
 def transform_audit(bronze: DataFrame, run_ts=None) -> DataFrame:
@@ -171,9 +172,17 @@ def enforce_constraints(violations: DataFrame, strict: frozenset[str] | set[str]
         raise ConstraintViolation(f"staging rules violated: {detail}")
 
 
+def repairable_values(rows: DataFrame) -> DataFrame:
+    """Rows the staging repair will change: negative tenure and negative monthly charges."""
+    return invalid_counts(rows, {"negative_tenure": F.col("tenure") < 0,
+                                 "negative_monthly_charges": F.col("monthly_charges") < 0})
+
+
 def silver_preview(silver: DataFrame, n: int = 3) -> DataFrame:
-    """The first ``n`` rows by customer_id (code-point order, NULL last), with a rank."""
+    """The first ``n`` rows by customer_id (code-point order, NULL last), with a rank.
+
+    Sort + limit plans as a per-task top-n; the rank window spans ``n`` rows only.
+    """
     top = silver.orderBy(F.col("customer_id").asc_nulls_last()).limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("customer_id").asc_nulls_last())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *SILVER_COLUMNS)

@@ -1,0 +1,33 @@
+"""Per-batch state: a replayed batch is skipped; day windows close once arrivals pass them."""
+
+import datetime as dt
+
+from churnlake.streaming.changes import close_windows
+from churnlake.streaming.state import EpochStore
+
+
+def test_epoch_store_skips_committed_batches(spark, workdir):
+    store = EpochStore(spark, f"{workdir}/state")
+    calls = []
+
+    def step(prev):
+        calls.append(prev)
+        return {"t": spark.range(3 if prev is None else 5)}
+
+    assert store.apply(0, step) is True
+    assert store.apply(0, step) is False  # replay of a committed batch
+    assert store.apply(1, step) is True
+    assert calls == [None, 0]
+    assert store.read("t").count() == 5
+
+
+def test_day_windows_close_after_lateness(spark):
+    schema = "window_start timestamp_ntz, op string, changes bigint"
+    day = dt.datetime(2026, 1, 10)
+    empty = spark.createDataFrame([], schema)
+    batch = spark.createDataFrame([(day, "upsert", 3), (day + dt.timedelta(days=2), "upsert", 1)], schema)
+    still_open, closed = close_windows(empty, empty, batch, ["op"], day + dt.timedelta(days=3, hours=1))
+    assert [r.window_start for r in closed.collect()] == [day]
+    assert [r.window_start for r in still_open.collect()] == [day + dt.timedelta(days=2)]
+    _, all_closed = close_windows(still_open, closed, empty, ["op"], None, close_all=True)
+    assert all_closed.count() == 2
