@@ -140,6 +140,14 @@ def top_lost_customers(spark, tables_dir):
     return gold.top_lost_customers(_staging(spark, tables_dir))
 
 
+def churn_by_service_count(spark, tables_dir):
+    return gold.churn_by_service_count(_staging(spark, tables_dir))
+
+
+def charge_consistency(spark, tables_dir):
+    return gold.charge_consistency(_staging(spark, tables_dir))
+
+
 def approx_charge_quantiles(spark, tables_dir):
     return approx.approx_quantiles(_staging(spark, tables_dir), ["contract_type"], "monthly_charges")
 

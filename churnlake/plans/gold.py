@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.rounding import percent
+from churnlake.functions.rounding import percent, scaled_ratio
 from churnlake.operators.measures import (
     aggregate, conditional_sum, label_counts, mean_of, min_support, sum_and_count,
 )
@@ -264,3 +264,35 @@ def top_lost_customers(silver: DataFrame, k: int = 10) -> DataFrame:
     ranked = lost.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("contract_type", F.col("rank").cast("int"), "customer_id",
                          "monthly_charges", "total_charges", "tenure")
+
+
+OPTIONAL_SERVICES = ("online_security", "online_backup", "device_protection", "tech_support",
+                     "streaming_tv", "streaming_movies")
+
+
+def churn_by_service_count(silver: DataFrame, services=OPTIONAL_SERVICES) -> DataFrame:
+    """Churn and revenue by how many optional services (text 'Yes') a customer takes."""
+    taken = sum((F.when(F.col(c) == "Yes", 1).otherwise(0) for c in services), F.lit(0))
+    g = aggregate(silver.withColumn("service_count", taken.cast("int")), ["service_count"], [
+        *label_counts("churned", "customers", "churned", None), *sum_and_count("monthly_charges"),
+    ])
+    return g.select(
+        "service_count", F.col("customers").cast("bigint"), F.col("churned").cast("bigint"),
+        percent("churned", "customers").alias("churn_rate_percent"),
+        F.col("_monthly_charges_sum").cast("decimal(20,2)").alias("total_monthly_revenue"),
+        mean_of("monthly_charges", 2, 2, 12, "avg_monthly_charges"),
+    )
+
+
+def charge_consistency(silver: DataFrame, tolerance_percent: int = 25) -> DataFrame:
+    """Customers whose total charges stray from monthly charge x tenure by more than
+    ``tolerance_percent`` percent of that product (tenure and charge above 0)."""
+    expected = (F.col("monthly_charges") * F.col("tenure")).cast("decimal(20,2)")
+    gap = F.col("total_charges") - expected
+    rows = silver.where((F.col("tenure") > 0) & (F.col("monthly_charges") > 0))
+    flagged = rows.where(F.abs(gap) * 100 > expected * tolerance_percent)
+    return flagged.select(
+        "customer_id", "tenure", "monthly_charges", "total_charges",
+        expected.alias("expected_total"),
+        scaled_ratio(gap * 100, expected * 100, 2, multiplier=100, precision=12).alias("deviation_percent"),
+    )

@@ -35,3 +35,20 @@ def test_batches_and_reapplication_give_the_whole_feed_result(spark, sf_small):
     again = ch.merge_stored(stored, ch.newer_changes(stored, changes))
     assert _rows(ch.from_stored(stored)) == _rows(whole)
     assert _rows(ch.from_stored(again)) == _rows(whole)
+
+
+def test_merge_into_stored_table_is_rerunnable(spark, sf_small, workdir):
+    from churnlake.plans.changefeed import merge_feed_into_table, read_current
+    staging = spark.read.parquet(f"{sf_small}/subscriber_staging.parquet")
+    changes = spark.read.parquet(f"{sf_small}/subscriber_changes.parquet")
+    whole = ch.merge_changes_into_silver(staging, changes)
+    path = f"{workdir}/staging"
+    late = changes.where(F.month("received_at") >= 4)
+    early = changes.where(F.month("received_at") < 4)
+    merge_feed_into_table(spark, path, late, initial=staging)
+    merge_feed_into_table(spark, path, early)
+    before = sorted(map(tuple, read_current(spark, path).collect()), key=repr)
+    merge_feed_into_table(spark, path, changes)  # the same feed again changes nothing
+    after = sorted(map(tuple, read_current(spark, path).collect()), key=repr)
+    assert before == after
+    assert _rows(read_current(spark, path)) == _rows(whole)
