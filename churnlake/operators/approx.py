@@ -80,15 +80,31 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,
     return g.select(*keys, "customers", *[F.col("_q")[i].cast(dtype).alias(n) for i, n in enumerate(names)])
 
 
-def frequent_keys(df: DataFrame, key: str = RAW_KEY, min_share: float = 0.0075) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows (NULL keys ignored), with row counts.
-
-    Counting is a partial + final hash aggregate, so a key holding a third of the
-    table is summed inside each task; only keys over the share survive the filter.
+def frequent_keys(df: DataFrame, key: str = RAW_KEY, min_share: float = 0.0075,
+                  candidate_share: float = 0.0025, sample_rows: int = 2_000_000, seed: int = 17) -> DataFrame:
+    """Keys holding at least ``min_share`` of all rows (NULL keys ignored), with exact counts.
+
+    Candidates come from a sample of about ``sample_rows`` rows: keys whose sampled
+    share reaches ``candidate_share``. At most ``1 / candidate_share`` keys can, so
+    the candidate list is small by construction; only candidates are then counted
+    exactly over the full table (a filter and a partial aggregate), and no shuffle
+    of all distinct keys happens. A key with ``min_share`` of the rows has a
+    sampled share far above ``candidate_share`` unless the sample is tiny, and a
+    table smaller than the sample is counted in full.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
-    return counts.crossJoin(total).where(F.col("approx_rows") >= F.col("_n") * min_share).select(
+    n = df.count()
+    if n == 0:
+        return df.sparkSession.createDataFrame([], "customer_id string, approx_rows bigint")
+    fraction = min(1.0, sample_rows / n)
+    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
+    sampled = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    limit = int(1 / candidate_share) + 1
+    candidates = [r[0] for r in sampled.where(F.col("_n") >= candidate_share * n * fraction)
+                  .orderBy(F.desc("_n")).limit(limit).collect()]
+    if not candidates:
+        return df.sparkSession.createDataFrame([], "customer_id string, approx_rows bigint")
+    counts = df.where(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
+    return counts.where(F.col("approx_rows") >= F.lit(min_share * n)).select(
         F.col(key).alias("customer_id"), F.col("approx_rows").cast("bigint"))
 
 

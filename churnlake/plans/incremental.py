@@ -1,10 +1,14 @@
 """Delivery-by-delivery staging build, with the result of a full rebuild.
 
 Each delivery (a set of new CSV files, in file-name order) is landed into a
-bronze table partitioned by file, then only the keys not yet stored are added to
-the staging table with their first row in file order. Earlier files are never
-read again. Re-running an interrupted delivery overwrites that delivery's bronze
-partitions and adds nothing twice, because stored keys are skipped.
+bronze table partitioned by file; then the keys it brings that are not stored
+yet are added to the staging table with their first row in file order. Stored
+rows never change, so a delivery only appends: its new rows go to their own
+partition ``delivery=<id>`` of the staging table, and the work per delivery is
+proportional to the delivery (plus a key-only anti-join against stored keys),
+not to the table. Earlier files are never read again. Re-running an
+interrupted delivery overwrites that delivery's bronze and staging partitions
+and nothing else, so rows are neither lost nor added twice.
 """
 
 from __future__ import annotations
@@ -18,29 +22,57 @@ from churnlake.plans.silver import finish_silver, first_rows_standardized
 from churnlake.schema import SILVER_COLUMNS
 from churnlake.sources import files as fsu
 from churnlake.sources.landing import append_bronze_paths
-from churnlake.sources.tables import recover_parquet, replace_parquet
 
+DELIVERY = "delivery"
 
-def add_new_customers(stored: DataFrame | None, batch_bronze: DataFrame, run_ts=None) -> DataFrame:
-    """Stored rows plus the first row of every key the batch brings that is not stored yet.
 
-    Keys match exactly, NULL matching NULL.
-    """
+def new_customers(stored_keys: DataFrame | None, batch_bronze: DataFrame, run_ts=None) -> DataFrame:
+    """First row of every key the batch brings that is not among ``stored_keys``
+    (a frame with column customer_id); keys match exactly, NULL matching NULL."""
     fresh = finish_silver(first_rows_standardized(batch_bronze), run_ts).select(*SILVER_COLUMNS)
-    if stored is None:
+    if stored_keys is None:
         return fresh
-    keys = stored.select(F.col("customer_id").alias("_k"))
-    new = fresh.join(keys, fresh["customer_id"].eqNullSafe(keys["_k"]), "left_anti")
-    return stored.select(*SILVER_COLUMNS).unionByName(new)
+    keys = stored_keys.select(F.col("customer_id").alias("_k"))
+    return fresh.join(keys, fresh["customer_id"].eqNullSafe(keys["_k"]), "left_anti")
+
+
+def add_new_customers(stored: DataFrame | None, batch_bronze: DataFrame, run_ts=None) -> DataFrame:
+    """Stored rows plus the batch's new customers (the whole table, for small stores)."""
+    new = new_customers(stored, batch_bronze, run_ts)
+    return new if stored is None else stored.select(*SILVER_COLUMNS).unionByName(new)
+
+
+def append_delivery(spark: SparkSession, delivery_id: str, batch_bronze: DataFrame, silver_path: str,
+                    run_ts=None) -> DataFrame:
+    """Append a delivery's new customers as partition ``delivery=<delivery_id>``.
+
+    Stored keys are read from every other delivery's partition, so re-running the
+    same delivery replaces its own partition with the same rows.
+    """
+    stored_keys = None
+    if fsu.exists(spark, silver_path):
+        stored_keys = (spark.read.parquet(silver_path)
+                       .where(F.col(DELIVERY) != F.lit(delivery_id)).select("customer_id"))
+    rows = new_customers(stored_keys, batch_bronze, run_ts).withColumn(DELIVERY, F.lit(delivery_id))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DELIVERY).parquet(silver_path))
+    return read_staging(spark, silver_path)
+
+
+def read_staging(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The staging rows of all deliveries, in staging column order."""
+    return spark.read.parquet(silver_path).select(*SILVER_COLUMNS)
 
 
 def add_delivery(spark: SparkSession, paths: Sequence[str], bronze_path: str, silver_path: str,
                  run_ts=None) -> DataFrame:
-    """Land one delivery's files and add their new customers to the stored staging table."""
-    recover_parquet(spark, silver_path)
+    """Land one delivery's files and append their new customers to the staging table.
+
+    The delivery is named after its first file (deliveries arrive in file-name order).
+    """
     batch = append_bronze_paths(spark, paths, bronze_path)
-    stored = spark.read.parquet(silver_path) if fsu.exists(spark, silver_path) else None
-    return replace_parquet(add_new_customers(stored, batch, run_ts), silver_path)
+    delivery_id = min(fsu.base_name(p) for p in paths)
+    return append_delivery(spark, delivery_id, batch, silver_path, run_ts)
 
 
 def build_incrementally(spark: SparkSession, landing_dir: str, bronze_path: str, silver_path: str,

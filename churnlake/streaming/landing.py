@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlake.plans.incremental import add_new_customers
+from churnlake.plans.incremental import append_delivery, read_staging
 from churnlake.sources import files as fsu
 from churnlake.sources.landing import append_bronze_paths
-from churnlake.streaming.state import EpochStore
 
 
 def file_arrivals(spark: SparkSession, landing_dir: str, glob: str = "*.csv",
@@ -48,28 +47,21 @@ def land_stream(spark: SparkSession, landing_dir: str, bronze_path: str, checkpo
     return writer.start()
 
 
-def silver_stream(spark: SparkSession, landing_dir: str, bronze_path: str, state_root: str,
+def silver_stream(spark: SparkSession, landing_dir: str, bronze_path: str, silver_path: str,
                   checkpoint: str, max_files_per_trigger: int | None = 1,
                   available_now: bool = True) -> StreamingQuery:
     """Keep the staging table current as files arrive: first-seen customers only.
 
-    Each batch lands its files, then adds the keys it brings that are not stored
-    yet (first row by file and line), stamped with the batch time. The table is
-    versioned per batch in an :class:`EpochStore`, so a replayed batch is skipped.
+    Each batch lands its files, then appends the keys it brings that are not
+    stored yet (first row by file and line), stamped with the batch time, as the
+    staging partition of that batch. A batch replayed after a failure overwrites
+    its own partitions with the same rows.
     """
-    store = EpochStore(spark, state_root)
-
     def build(batch: DataFrame, epoch: int) -> None:
         paths = _paths(batch)
-        if not paths:
-            return
-
-        def step(prev):
+        if paths:
             landed = append_bronze_paths(spark, paths, bronze_path)
-            stored = store.read("silver", prev) if prev is not None else None
-            return {"silver": add_new_customers(stored, landed)}
-
-        store.apply(epoch, step)
+            append_delivery(spark, f"{epoch:012d}", landed, silver_path)
 
     writer = (file_arrivals(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
               .writeStream.foreachBatch(build).option("checkpointLocation", checkpoint))
@@ -77,6 +69,6 @@ def silver_stream(spark: SparkSession, landing_dir: str, bronze_path: str, state
     return writer.start()
 
 
-def read_stream_silver(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The staging table as of the last committed batch."""
-    return EpochStore(spark, state_root).read("silver")
+def read_stream_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The staging table built so far."""
+    return read_staging(spark, silver_path)
