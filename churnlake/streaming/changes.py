@@ -7,8 +7,10 @@ stream), so ``received_at`` serves as the event-time column for state cleanup:
   (``dropDuplicatesWithinWatermark`` with the redelivery window as delay);
 * day windows on ``changed_at`` are counted in a small per-batch state and close
   once arrivals pass the window end + 2 days (the lateness rule);
-* merges into the staging table run in ``foreachBatch`` against an
-  :class:`~churnlake.streaming.state.EpochStore`, so restarts apply each batch once.
+* day-window counts keep their state per batch in an
+  :class:`~churnlake.streaming.state.EpochStore`, so restarts apply each batch once;
+* merges into the staging table rewrite only the touched key buckets and apply
+  only changes newer than each customer's stored position.
 """
 
 from __future__ import annotations
@@ -17,11 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from churnlake.operators.changes import (
-    from_stored, merge_stored, newer_changes, replaced_rows, to_stored,
-)
-from churnlake.functions.rounding import exact_mean, percent
-from churnlake.operators.measures import sum_and_count
+from churnlake.plans.changefeed import DEFAULT_BUCKETS, init_table, merge_batch, read_current, read_summary
+from churnlake.sources import files as fsu
 from churnlake.schema import CHANGE_ID, CHANGE_OP, CHANGED_AT, RAW_KEY, RECEIVED_AT
 from churnlake.streaming.state import EpochStore
 
@@ -176,99 +175,27 @@ def write_append(df: DataFrame, path: str, checkpoint: str, available_now: bool
 
 # --- Merging the stream into the staging table ----------------------------------------
 
-SUMMARY_STATE = ("customer_segment", "_n", "_churned", "_retained", "_monthly_charges_sum",
-                 "_monthly_charges_n", "_total_charges_sum", "_total_charges_n", "_tenure_sum", "_tenure_n")
-
-
-def _segment_sums(rows: DataFrame, sign: int) -> DataFrame:
-    g = rows.groupBy("customer_segment").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("churned")).alias("_churned"),
-        F.count_if(~F.col("churned")).alias("_retained"),
-        *sum_and_count("monthly_charges"), *sum_and_count("total_charges"), *sum_and_count("tenure"),
-    )
-    return g.select("customer_segment", *[(F.col(c) * sign).alias(c) for c in SUMMARY_STATE[1:]])
-
-
-def summary_state(silver: DataFrame) -> DataFrame:
-    """Per-segment counts and exact sums from which the churn summary is derived."""
-    return _typed_state(_segment_sums(silver, 1))
-
-
-def _typed_state(df: DataFrame) -> DataFrame:
-    types = {"_monthly_charges_sum": "decimal(20,2)", "_total_charges_sum": "decimal(22,2)"}
-    return df.select("customer_segment", *[F.col(c).cast(types.get(c, "bigint")).alias(c)
-                                           for c in SUMMARY_STATE[1:]])
-
-
-def update_summary_state(state: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """state + sums(added) - sums(removed), per segment; segments left empty are dropped."""
-    parts = state.unionByName(_typed_state(_segment_sums(removed, -1))).unionByName(
-        _typed_state(_segment_sums(added, 1)))
-    g = parts.groupBy("customer_segment").agg(*[F.sum(c).alias(c) for c in SUMMARY_STATE[1:]])
-    return _typed_state(g).where(F.col("_n") > 0)
-
-
-def summary_from_state(state: DataFrame, run_ts=None) -> DataFrame:
-    """The churn summary rows from per-segment state (same rounding as the batch model)."""
-    ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
-    return state.select(
-        "customer_segment",
-        F.col("_n").cast("bigint").alias("total_customers"),
-        F.col("_churned").cast("bigint").alias("churned_customers"),
-        F.col("_retained").cast("bigint").alias("retained_customers"),
-        percent("_churned", "_n").alias("churn_rate_percent"),
-        exact_mean("_monthly_charges_sum", "_monthly_charges_n", 2, 2, 12).alias("avg_monthly_charges"),
-        exact_mean("_total_charges_sum", "_total_charges_n", 2, 2, 14).alias("avg_total_charges"),
-        exact_mean("_tenure_sum", "_tenure_n", 0, 1, 10).alias("avg_tenure_months"),
-        F.when(F.col("_monthly_charges_n") > 0, F.col("_monthly_charges_sum"))
-        .cast("decimal(20,2)").alias("total_monthly_revenue"),
-        ts.alias("calculated_at"),
-    )
-
-
-def upsert_stream(spark: SparkSession, changes: DataFrame, initial_staging: DataFrame, state_root: str,
-                  checkpoint: str, with_summary: bool = False, available_now: bool = True) -> StreamingQuery:
-    """Merge each batch of the change stream into the stored staging table.
-
-    The first batch starts from ``initial_staging``. Only changes newer than a
-    customer's stored position are applied. With ``with_summary``, a per-segment
-    state is updated by the rows each batch removes and adds (not recomputed from
-    the whole table) and the churn summary is stored beside the table.
-    """
-    store = EpochStore(spark, state_root)
+def upsert_stream(spark: SparkSession, changes: DataFrame, initial_staging: DataFrame, table_path: str,
+                  checkpoint: str, buckets: int = DEFAULT_BUCKETS, available_now: bool = True) -> StreamingQuery:
+    """Merge each batch of the change stream into the stored, bucketed staging table.
 
+    The table starts from ``initial_staging``. Each batch rewrites only the buckets
+    its customers fall in, together with their churn-summary sums, and applies only
+    changes newer than a customer's stored position, so a batch replayed after a
+    restart leaves the table as one application would (see
+    :mod:`churnlake.plans.changefeed`).
+    """
     def merge(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-
-        def step(prev):
-            stored = store.read("stored", prev) if prev is not None else to_stored(initial_staging)
-            # Reused by every table this batch writes; recomputed from the batch if lost.
-            newer = newer_changes(stored, batch).persist()
-            merged = merge_stored(stored, newer)
-            tables = {"stored": merged}
-            if with_summary:
-                state = store.read("summary_state", prev) if prev is not None else summary_state(
-                    from_stored(stored))
-                added = from_stored(merged.join(newer.select(F.col(RAW_KEY).alias("_k")),
-                                                F.col("_key") == F.col("_k"), "left_semi"))
-                tables["summary_state"] = update_summary_state(state, replaced_rows(stored, newer), added)
-            return tables
-
-        try:
-            store.apply(epoch, step)
-        finally:
-            spark.catalog.clearCache()
+        if not fsu.exists(spark, table_path):
+            init_table(initial_staging, table_path, buckets)
+        merge_batch(spark, table_path, batch, buckets)
 
     return _start(changes.writeStream.foreachBatch(merge), checkpoint, available_now).start()
 
 
-def read_upserted(spark: SparkSession, state_root: str) -> DataFrame | None:
-    stored = EpochStore(spark, state_root).read("stored")
-    return None if stored is None else from_stored(stored)
-
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_current(spark, table_path)
 
-def read_running_summary(spark: SparkSession, state_root: str, run_ts=None) -> DataFrame | None:
-    state = EpochStore(spark, state_root).read("summary_state")
-    return None if state is None else summary_from_state(state, run_ts)
 
+def read_running_summary(spark: SparkSession, table_path: str, run_ts=None) -> DataFrame:
+    return read_summary(spark, table_path, run_ts)
