@@ -29,7 +29,7 @@ from churnlake.plans.silver import build_silver, check_constraints, enforce_cons
 from churnlake.sources import files as fsu
 from churnlake.sources.landing import land_bronze, source_manifest
 from churnlake.sources.reports import write_report
-from churnlake.sources.tables import replace_parquet, swap_in
+from churnlake.sources.tables import publish_view, replace_parquet, swap_in
 
 TABLE_MODELS = ("churn_summary", "revenue_analysis", "service_churn_correlation")
 SUMMARY_VIEW = "executive_summary"
@@ -114,9 +114,7 @@ def refresh_layers(spark: SparkSession, landing_dir: str, warehouse: str, run_ts
         models[name] = replace_parquet(fn(silver, run_ts), p("gold", name))
     models["service_churn_correlation"] = replace_parquet(gold.service_churn_correlation(silver),
                                                           p("gold", "service_churn_correlation"))
-    summary = gold.executive_summary(spark.read.parquet(p("silver")), run_ts)
-    summary.createOrReplaceTempView(SUMMARY_VIEW)
-    models[SUMMARY_VIEW] = spark.table(SUMMARY_VIEW)
+    models[SUMMARY_VIEW] = publish_view(SUMMARY_VIEW, gold.executive_summary(spark.read.parquet(p("silver")), run_ts))
     for name in TABLE_MODELS:
         counts[name] = ("table", models[name].count())
     counts[SUMMARY_VIEW] = ("view", models[SUMMARY_VIEW].count())
