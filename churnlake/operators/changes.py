@@ -34,16 +34,25 @@ def dedup_change_feed(changes: DataFrame) -> DataFrame:
     return changes.distinct()
 
 
-def usable_changes(changes: DataFrame, as_of=None) -> DataFrame:
-    """Deduplicated changes that carry a change time (optionally made up to ``as_of``)."""
+def timed_changes(changes: DataFrame, as_of=None) -> DataFrame:
+    """Changes that carry a change time (optionally made up to ``as_of``), copies kept."""
     kept = changes.where(F.col(CHANGED_AT).isNotNull())
     if as_of is not None:
         kept = kept.where(F.col(CHANGED_AT) <= F.lit(as_of).cast("timestamp_ntz"))
-    return dedup_change_feed(kept)
+    return kept
+
+
+def usable_changes(changes: DataFrame, as_of=None) -> DataFrame:
+    """Deduplicated changes that carry a change time (optionally made up to ``as_of``)."""
+    return dedup_change_feed(timed_changes(changes, as_of))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """The winning change per customerID: latest changed_at, then the larger change_id."""
+    """The winning change per customerID: latest changed_at, then the larger change_id.
+
+    Redelivered copies are identical rows, so keeping one row per customer also
+    drops them: no separate deduplication (and its shuffle) is needed here.
+    """
     return keep_last(changes, [RAW_KEY], list(ORDER))
 
 
@@ -62,13 +71,13 @@ def apply_changes(staging: DataFrame, winners: DataFrame, stamp_col: str | None
 
 def merge_changes_into_silver(staging: DataFrame, changes: DataFrame, run_ts=None) -> DataFrame:
     """Upsert the whole change feed into the staging table (latest change per customer wins)."""
-    return apply_changes(staging, latest_changes(usable_changes(changes)), run_ts=run_ts)
+    return apply_changes(staging, latest_changes(timed_changes(changes)), run_ts=run_ts)
 
 
 def subscriber_state_as_of(staging: DataFrame, changes: DataFrame, as_of) -> DataFrame:
     """The subscriber table as it stood at ``as_of``: only changes made by then are applied,
     and an upserted row's ingestion_timestamp is its change time."""
-    winners = latest_changes(usable_changes(changes, as_of))
+    winners = latest_changes(timed_changes(changes, as_of))
     return apply_changes(staging, winners, stamp_col=CHANGED_AT)
 
 
@@ -101,7 +110,7 @@ def from_stored(stored: DataFrame) -> DataFrame:
 
 def newer_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch's winning change per customer, kept only when newer than the stored position."""
-    winners = latest_changes(usable_changes(batch))
+    winners = latest_changes(timed_changes(batch))
     pos = stored.where(F.col("_changed_at").isNotNull()).select(
         F.col("_key").alias("_k"), F.col("_changed_at").alias("_at"), F.col("_change_id").alias("_id"))
     joined = winners.join(pos, winners[RAW_KEY] == pos["_k"], "left")

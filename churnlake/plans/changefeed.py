@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators.changes import (
     STORED_EXTRA, from_stored, latest_changes, merge_stored, newer_changes, subscriber_history, to_stored,
-    usable_changes,
+    timed_changes,
 )
 from churnlake.functions.rounding import exact_mean, percent
 from churnlake.operators.measures import sum_and_count
@@ -85,7 +85,7 @@ def _summary_path(table_path: str) -> str:
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS,
                 run_ts=None) -> int:
     """Apply one batch of changes to the bucketed table; returns the number of buckets rewritten."""
-    winners = latest_changes(usable_changes(batch)).withColumn(BUCKET, bucket_of(F.col(RAW_KEY), buckets))
+    winners = latest_changes(timed_changes(batch)).withColumn(BUCKET, bucket_of(F.col(RAW_KEY), buckets))
     winners = winners.persist()
     try:
         # One value per touched bucket: at most ``buckets`` values reach the driver.
