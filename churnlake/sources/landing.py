@@ -16,6 +16,7 @@ line number is its low bits plus one. This needs no second pass and no shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "enforceSchema": "true",
 }
+HEADER_READERS = 16
 # Row index inside a task: the low 33 bits of monotonically_increasing_id.
 _ROW_BITS = (1 << 33) - 1
 
@@ -73,9 +75,12 @@ def read_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str
     """
     if not paths:
         raise NoDeliveredFiles("no delivered file to read")
+    ordered = sorted(paths, key=fsu.base_name)
+    # One short read per file; a few in flight at once hide the storage latency.
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda p: tuple(_split_header(fsu.read_first_line(spark, p))), ordered))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in sorted(paths, key=fsu.base_name):
-        header = tuple(_split_header(fsu.read_first_line(spark, path)))
+    for path, header in zip(ordered, headers):
         if not header:
             continue  # an empty file delivers no header and no rows
         missing = [c for c in required if c not in header]
