@@ -98,9 +98,9 @@ def frequent_keys(df: DataFrame, key: str = RAW_KEY, min_share: float = 0.0075,
     fraction = min(1.0, sample_rows / n)
     sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
     sampled = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    limit = int(1 / candidate_share) + 1
-    candidates = [r[0] for r in sampled.where(F.col("_n") >= candidate_share * n * fraction)
-                  .orderBy(F.desc("_n")).limit(limit).collect()]
+    # The sampled counts sum to the sample size, so at most about 1 / candidate_share
+    # keys reach the threshold: the list reaching the driver is small by construction.
+    candidates = [r[0] for r in sampled.where(F.col("_n") >= candidate_share * n * fraction).collect()]
     if not candidates:
         return df.sparkSession.createDataFrame([], "customer_id string, approx_rows bigint")
     counts = df.where(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
