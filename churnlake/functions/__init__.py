@@ -1,0 +1 @@
+"""Column expressions: lenient exact parsing, recoding, bins and exact rounding."""

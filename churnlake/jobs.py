@@ -290,3 +290,38 @@ def segment_migration(spark, tables_dir):
 def reconcile_changes_with_extract(spark, tables_dir):
     merged = ch.merge_changes_into_silver(_staging(spark, tables_dir), _changes(spark, tables_dir))
     return compare.reconcile(spark, merged, silver.build_silver(_extract(spark, tables_dir)))
+
+
+def available() -> list[str]:
+    """Names of the jobs in this module."""
+    skip = {"read_table", "available", "main"}
+    return sorted(n for n, f in globals().items()
+                  if callable(f) and getattr(f, "__module__", None) == __name__
+                  and not n.startswith("_") and n not in skip and not isinstance(f, type))
+
+
+def main(argv: list[str] | None = None) -> int:
+    """``python -m churnlake.jobs NAME TABLES_DIR [OUT_DIR]``: run one job; print it or
+    write it as Parquet to OUT_DIR. Exit code 1 on failure."""
+    import sys
+    args = sys.argv[1:] if argv is None else argv
+    if len(args) not in (2, 3) or args[0] not in available():
+        print("usage: python -m churnlake.jobs NAME TABLES_DIR [OUT_DIR]\njobs: " + ", ".join(available()),
+              file=sys.stderr)
+        return 2
+    from churnlake.session import get_session
+    spark = get_session(f"churnlake-{args[0]}")
+    try:
+        df = globals()[args[0]](spark, args[1])
+        if len(args) == 3:
+            df.write.mode("overwrite").parquet(args[2])
+        else:
+            df.show(50, truncate=False)
+    except Exception as exc:
+        print(f"{args[0]} failed: {exc}", file=sys.stderr)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

@@ -1,0 +1 @@
+"""Composed plans: staging build, gold models, insights, incremental build, change-feed tables, full refresh."""

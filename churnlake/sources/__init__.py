@@ -1,0 +1 @@
+"""Sources and sinks: CSV landing, file listing, Parquet/catalog/JDBC tables, JSON reports."""
