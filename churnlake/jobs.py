@@ -27,6 +27,10 @@ EXTRACT = "subscriber_extract"
 STAGING = "subscriber_staging"
 CHANGES = "subscriber_changes"
 AS_OF = "2026-04-01 00:00:00"
+# Logical time of the run these tables belong to (the day after the change period).
+# Jobs stamp it wherever a result records its run time, so reruns give identical
+# results; library functions called with run_ts=None stamp the current time instead.
+RUN_TS = "2026-07-01 00:00:00"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -64,11 +68,11 @@ def _scratch(spark: SparkSession, name: str) -> str:
 # --- Gold models and reports over the staging table --------------------------------
 
 def churn_summary(spark, tables_dir):
-    return gold.churn_summary(_staging(spark, tables_dir))
+    return gold.churn_summary(_staging(spark, tables_dir), RUN_TS)
 
 
 def revenue_analysis(spark, tables_dir):
-    return gold.revenue_analysis(_staging(spark, tables_dir))
+    return gold.revenue_analysis(_staging(spark, tables_dir), RUN_TS)
 
 
 def service_churn_correlation(spark, tables_dir):
@@ -76,11 +80,11 @@ def service_churn_correlation(spark, tables_dir):
 
 
 def executive_summary(spark, tables_dir):
-    return gold.executive_summary(_staging(spark, tables_dir))
+    return gold.executive_summary(_staging(spark, tables_dir), RUN_TS)
 
 
 def top_revenue_segments(spark, tables_dir):
-    return gold.top_revenue_segments(gold.revenue_analysis(_staging(spark, tables_dir)))
+    return gold.top_revenue_segments(gold.revenue_analysis(_staging(spark, tables_dir), RUN_TS))
 
 
 def top_churn_services(spark, tables_dir):
@@ -88,24 +92,25 @@ def top_churn_services(spark, tables_dir):
 
 
 def table_counts(spark, tables_dir):
-    return insights.table_counts(insights.gold_models(_staging(spark, tables_dir)))
+    return insights.table_counts(insights.gold_models(_staging(spark, tables_dir), RUN_TS))
 
 
 def revenue_risk(spark, tables_dir):
-    return insights.revenue_risk(gold.executive_summary(_staging(spark, tables_dir)))
+    return insights.revenue_risk(gold.executive_summary(_staging(spark, tables_dir), RUN_TS))
 
 
 def highest_churn_segment(spark, tables_dir):
-    return insights.highest_churn_segment(gold.churn_summary(_staging(spark, tables_dir)))
+    return insights.highest_churn_segment(gold.churn_summary(_staging(spark, tables_dir), RUN_TS))
 
 
 def highest_value_segment(spark, tables_dir):
-    return insights.highest_value_segment(gold.revenue_analysis(_staging(spark, tables_dir)))
+    return insights.highest_value_segment(gold.revenue_analysis(_staging(spark, tables_dir), RUN_TS))
 
 
 def insights_report(spark, tables_dir):
     s = _staging(spark, tables_dir)
-    return insights.insights_report(gold.churn_summary(s), gold.revenue_analysis(s), gold.executive_summary(s))
+    return insights.insights_report(gold.churn_summary(s, RUN_TS), gold.revenue_analysis(s, RUN_TS),
+                                    gold.executive_summary(s, RUN_TS))
 
 
 def silver_validation(spark, tables_dir):
@@ -163,7 +168,7 @@ def stratified_sample(spark, tables_dir):
 # --- Staging build and checks over the raw extract ----------------------------------
 
 def build_silver(spark, tables_dir):
-    return silver.build_silver(_extract(spark, tables_dir))
+    return silver.build_silver(_extract(spark, tables_dir), RUN_TS)
 
 
 def transform_audit(spark, tables_dir):
@@ -171,16 +176,17 @@ def transform_audit(spark, tables_dir):
 
 
 def check_constraints(spark, tables_dir):
-    return silver.check_constraints(silver.build_silver(_extract(spark, tables_dir)))
+    return silver.check_constraints(silver.build_silver(_extract(spark, tables_dir), RUN_TS))
 
 
 def validate_layers(spark, tables_dir):
     bronze = _extract(spark, tables_dir)
-    return pipeline.validate_layers(bronze, silver.build_silver(bronze))
+    staged = silver.build_silver(bronze, RUN_TS)
+    return pipeline.validate_layers(bronze, staged, gold.executive_summary(staged, RUN_TS))
 
 
 def bronze_profile(spark, tables_dir):
-    return quality.profile_table(_extract(spark, tables_dir))
+    return quality.profile_table(_extract(spark, tables_dir), run_ts=RUN_TS)
 
 
 def raw_null_counts(spark, tables_dir):
@@ -242,7 +248,7 @@ def silver_database_export(spark, tables_dir, jdbc_url: str | None = None):
     jdbc = {"url": url, "properties": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}}
     extract = _extract(spark, tables_dir)
     for _ in range(2):
-        write_replace(silver.build_silver(extract), "CUSTOMERS_STAGING", jdbc=jdbc, batch_size=1000)
+        write_replace(silver.build_silver(extract, RUN_TS), "CUSTOMERS_STAGING", jdbc=jdbc, batch_size=1000)
     back = spark.read.jdbc(url, "CUSTOMERS_STAGING", properties=jdbc["properties"])
     return back.select(*[F.col(n.upper()).cast(t).alias(n) for n, t, _ in SILVER_FIELDS])
 
@@ -254,7 +260,7 @@ def dedup_change_feed(spark, tables_dir):
 
 
 def merge_changes_into_silver(spark, tables_dir):
-    return ch.merge_changes_into_silver(_staging(spark, tables_dir), _changes(spark, tables_dir))
+    return ch.merge_changes_into_silver(_staging(spark, tables_dir), _changes(spark, tables_dir), RUN_TS)
 
 
 def subscriber_state_as_of(spark, tables_dir, as_of: str = AS_OF):
@@ -280,16 +286,17 @@ def daily_change_counts(spark, tables_dir):
 # --- Comparing staging versions ------------------------------------------------------
 
 def silver_run_diff(spark, tables_dir):
-    return compare.silver_run_diff(_staging(spark, tables_dir), silver.build_silver(_extract(spark, tables_dir)))
+    return compare.silver_run_diff(_staging(spark, tables_dir), silver.build_silver(_extract(spark, tables_dir), RUN_TS))
 
 
 def segment_migration(spark, tables_dir):
-    return compare.segment_migration(_staging(spark, tables_dir), silver.build_silver(_extract(spark, tables_dir)))
+    return compare.segment_migration(_staging(spark, tables_dir),
+                                     silver.build_silver(_extract(spark, tables_dir), RUN_TS))
 
 
 def reconcile_changes_with_extract(spark, tables_dir):
-    merged = ch.merge_changes_into_silver(_staging(spark, tables_dir), _changes(spark, tables_dir))
-    return compare.reconcile(spark, merged, silver.build_silver(_extract(spark, tables_dir)))
+    merged = ch.merge_changes_into_silver(_staging(spark, tables_dir), _changes(spark, tables_dir), RUN_TS)
+    return compare.reconcile(spark, merged, silver.build_silver(_extract(spark, tables_dir), RUN_TS))
 
 
 def available() -> list[str]:

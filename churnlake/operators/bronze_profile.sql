@@ -34,5 +34,5 @@ SELECT n::BIGINT AS row_count, 21 AS column_count,
    'StreamingMovies', 'Contract', 'PaperlessBilling', 'PaymentMethod', 'MonthlyCharges', 'TotalCharges', 'Churn'] AS columns,
   len(list_filter(flagged, lambda x: x IS NOT NULL)) > 0 AS has_nulls,
   list_filter(flagged, lambda x: x IS NOT NULL) AS null_columns,
-  current_timestamp AS validation_timestamp
+  TIMESTAMPTZ '2026-07-01 00:00:00+00' AS validation_timestamp
 FROM m

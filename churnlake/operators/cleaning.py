@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.functions import parsing as P
+from churnlake.functions.timing import run_instant, run_wall_clock
 from churnlake.schema import (
     COLLAPSE_MAP, FALSE_TEXTS, FLAG_COLUMNS, LABEL_FALSE, LABEL_TRUE, MISSING_TOKENS,
     RENAME_MAP, SEGMENT_EDGES, SEGMENT_LABELS, SEGMENT_OTHER, SILVER_FIELDS, TRUE_TEXTS,
@@ -100,11 +101,7 @@ def clamp_min(df: DataFrame, cols: Iterable[str], floor=0) -> DataFrame:
 
 def stamp_batch(df: DataFrame, dest: str, run_ts=None, ntz: bool = True) -> DataFrame:
     """One timestamp for the whole batch: ``run_ts`` if given, else the query's start time."""
-    if run_ts is None:
-        value = F.localtimestamp() if ntz else F.current_timestamp()
-    else:
-        value = F.lit(run_ts).cast("timestamp_ntz" if ntz else "timestamp")
-    return df.withColumn(dest, value)
+    return df.withColumn(dest, run_wall_clock(run_ts) if ntz else run_instant(run_ts))
 
 
 def project_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -4,7 +4,7 @@ WITH latest AS (
   SELECT * FROM (SELECT DISTINCT * FROM subscriber_changes WHERE changed_at IS NOT NULL)
   QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY changed_at DESC, change_id DESC) = 1
 ),
-winners AS (SELECT *, current_timestamp AS stamp FROM latest WHERE op = 'upsert')
+winners AS (SELECT *, TIMESTAMP '2026-07-01 00:00:00' AS stamp FROM latest WHERE op = 'upsert')
 SELECT s.* FROM subscriber_staging s
 WHERE s.customer_id IS NULL OR s.customer_id NOT IN (SELECT customerID FROM latest)
 UNION ALL

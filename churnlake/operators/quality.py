@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlake.functions.parsing import PLAIN_DECIMAL, null_if_missing
+from churnlake.functions.timing import run_instant
 from churnlake.schema import (
     ALLOWED_VALUES, CATEGORICAL_RAW_COLUMNS, FALSE_TEXTS, LINE_NUMBER, MISSING_TOKENS, RAW_COLUMNS,
     RAW_KEY, SOURCE_FILE, TRUE_TEXTS,
@@ -41,7 +42,7 @@ def profile_table(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS, tokens=MI
     flagged = F.array_compact(F.array(*[
         F.when(F.col(f"_m{i}") > 0, F.lit(c)) for i, c in enumerate(columns)
     ]))
-    ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    ts = run_instant(run_ts)
     return counts.select(
         F.col("_rows").cast("bigint").alias("row_count"),
         F.lit(len(columns)).cast("int").alias("column_count"),

@@ -23,6 +23,7 @@ from churnlake.operators.changes import (
     timed_changes,
 )
 from churnlake.functions.rounding import exact_mean, percent
+from churnlake.functions.timing import run_instant
 from churnlake.operators.measures import sum_and_count
 from churnlake.operators.quality import quarantine_cells
 from churnlake.schema import RAW_KEY, SILVER_COLUMNS
@@ -136,7 +137,7 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
 
 def summary_from_state(state: DataFrame, run_ts=None) -> DataFrame:
     """Churn summary rows from per-segment counts and exact sums (rounded as the batch model)."""
-    ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    ts = run_instant(run_ts)
     return state.select(
         "customer_segment",
         F.col("_n").cast("bigint").alias("total_customers"),

@@ -13,6 +13,6 @@ SELECT
   CASE WHEN count(tenure) > 0 THEN (sign(sum(tenure)::HUGEINT)
     * ((20 * abs(sum(tenure)::HUGEINT) + count(tenure)) // (2 * count(tenure))) / 10)::DECIMAL(10,1) END AS avg_tenure_months,
   sum(monthly_charges)::DECIMAL(20,2) AS total_monthly_revenue,
-  current_timestamp AS calculated_at
+  TIMESTAMPTZ '2026-07-01 00:00:00+00' AS calculated_at
 FROM subscriber_staging
 GROUP BY customer_segment

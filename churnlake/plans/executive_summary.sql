@@ -9,5 +9,5 @@ SELECT
     * ((2 * abs(CAST(sum(monthly_charges) * 100 AS HUGEINT)) + count(monthly_charges)) // (2 * count(monthly_charges))) / 100)::DECIMAL(12,2) END AS avg_revenue_per_customer,
   CASE WHEN count(tenure) > 0 THEN (sign(sum(tenure)::HUGEINT)
     * ((20 * abs(sum(tenure)::HUGEINT) + count(tenure)) // (2 * count(tenure))) / 10)::DECIMAL(10,1) END AS avg_customer_tenure,
-  current_timestamp AS report_timestamp
+  TIMESTAMPTZ '2026-07-01 00:00:00+00' AS report_timestamp
 FROM subscriber_staging

@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.functions.rounding import percent, scaled_ratio
+from churnlake.functions.timing import run_instant
 from churnlake.operators.measures import (
     aggregate, conditional_sum, label_counts, mean_of, min_support, sum_and_count,
 )
 
-RUN_TIME = F.current_timestamp
-
-
 def _run_ts(run_ts):
-    return RUN_TIME() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    return run_instant(run_ts)
 
 
 def churn_summary(silver: DataFrame, run_ts=None) -> DataFrame:

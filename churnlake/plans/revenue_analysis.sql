@@ -10,6 +10,6 @@ SELECT
   sum(total_charges)::DECIMAL(22,2) AS total_lifetime_revenue,
   sum(CASE WHEN churned THEN monthly_charges ELSE 0 END)::DECIMAL(20,2) AS at_risk_monthly_revenue,
   sum(CASE WHEN churned THEN total_charges ELSE 0 END)::DECIMAL(22,2) AS lost_lifetime_revenue,
-  current_timestamp AS calculated_at
+  TIMESTAMPTZ '2026-07-01 00:00:00+00' AS calculated_at
 FROM subscriber_staging
 GROUP BY contract_type, payment_method

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlake.functions.rounding import scaled_ratio
+from churnlake.functions.timing import run_instant
 from churnlake.operators.quality import MissingColumnsError
 from churnlake.schema import LINE_NUMBER, RAW_COLUMNS, SOURCE_FILE
 from churnlake.sources import files as fsu
@@ -172,7 +173,7 @@ def source_manifest(spark: SparkSession, landing_dir: str, bronze: DataFrame | N
         listing = listing.join(counts, "file_name", "left")
     else:
         listing = listing.withColumn("_rows", F.lit(0))
-    ts = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
+    ts = run_instant(run_ts)
     return listing.select(
         "file_name",
         F.col("length").cast("bigint").alias("file_size_bytes"),

@@ -10,8 +10,6 @@ import os
 import duckdb
 
 TABLES = ("subscriber_extract", "subscriber_staging", "subscriber_changes")
-# Columns holding the time of the run itself; they differ between any two runs.
-RUN_TIME_COLUMNS = {"calculated_at", "report_timestamp", "validation_timestamp", "landed_at"}
 
 
 def duck(sql: str, tables_dir: str):
@@ -51,7 +49,7 @@ def rows_of(columns, rows, skip):
 
 
 def compare(spark_df, sql: str, tables_dir: str, skip=()):
-    skip = set(skip) | RUN_TIME_COLUMNS
+    skip = set(skip)
     s_cols = spark_df.columns
     s_rows = [tuple(r) for r in spark_df.collect()]
     d_cols, d_rows = duck(sql, tables_dir)

@@ -1,6 +1,5 @@
 """Plan shapes that matter on large inputs, and invariants between the gold models."""
 
-import inspect
 import re
 from decimal import Decimal
 
@@ -15,10 +14,10 @@ def _plan(df) -> str:
 
 
 def _job_names():
-    skip = {"read_table", "bronze_history_append", "silver_database_export", "approx_distinct_per_column",
-            "frequent_customer_ids"}  # these run actions (writes, sketches) before returning
-    return [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-            if not n.startswith("_") and f.__module__ == jobs.__name__ and n not in skip]
+    # These run actions (writes, sketches) before returning their result.
+    skip = {"bronze_history_append", "silver_database_export", "approx_distinct_per_column",
+            "frequent_customer_ids"}
+    return [n for n in jobs.available() if n not in skip]
 
 
 @pytest.mark.parametrize("name", _job_names())
