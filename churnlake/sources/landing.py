@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,18 +55,27 @@ def _split_header(line: str) -> list[str]:
 
 
 def scan_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str],
-             required: Sequence[str] = RAW_COLUMNS) -> DataFrame:
-    """Read CSV files that share one ``header`` as text, with file name and line number."""
+             required: Sequence[str] = RAW_COLUMNS, splittable: bool = False) -> DataFrame:
+    """Read CSV files that share one ``header`` as text, with file name and line number.
+
+    Whole-file reads give the line number directly (see the module notes). With
+    ``splittable`` (files without quoted line breaks), large files are read in
+    many splits and the frame carries the split start ``_block`` and a row id
+    ``_id`` instead; :func:`number_split_rows` turns those into line numbers.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(list(paths))
+    opts = dict(CSV_OPTIONS, multiLine="false" if splittable else "true")
+    df = spark.read.schema(schema).options(**opts).csv(list(paths))
+    cols = [*[F.col(f"`{c}`") for c in required], F.col("_metadata.file_name").alias(SOURCE_FILE)]
+    if splittable:
+        return df.select(*cols, F.col("_metadata.file_block_start").alias("_block"),
+                         F.monotonically_increasing_id().alias("_id"))
     return df.select(
-        *[F.col(f"`{c}`") for c in required],
-        F.col("_metadata.file_name").alias(SOURCE_FILE),
-        ((F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))) + 1).cast("bigint").alias(LINE_NUMBER),
-    )
+        *cols, ((F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))) + 1).cast("bigint").alias(LINE_NUMBER))
 
 
-def read_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def read_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = RAW_COLUMNS,
+               splittable: bool = False) -> DataFrame:
     """Delivered CSV files as one raw frame, columns bound by each file's header names.
 
     Files are grouped by header line (one short read per file) and each group is
@@ -90,8 +99,9 @@ def read_files(spark: SparkSession, paths: Sequence[str], required: Sequence[str
         groups.setdefault(header, []).append(path)
     if not groups:
         schema = ", ".join(f"`{c}` string" for c in required)
-        return spark.createDataFrame([], f"{schema}, {SOURCE_FILE} string, {LINE_NUMBER} bigint")
-    frames = [scan_csv(spark, group, header, required) for header, group in groups.items()]
+        tail = "_block bigint, _id bigint" if splittable else f"{LINE_NUMBER} bigint"
+        return spark.createDataFrame([], f"{schema}, {SOURCE_FILE} string, {tail}")
+    frames = [scan_csv(spark, group, header, required, splittable) for header, group in groups.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -128,20 +138,57 @@ def one_file_per_task(spark: SparkSession):
 
 
 def land_bronze(spark: SparkSession, landing_dir: str, bronze_path: str,
-                required: Sequence[str] = RAW_COLUMNS, glob: str = "*.csv") -> DataFrame:
+                required: Sequence[str] = RAW_COLUMNS, glob: str = "*.csv",
+                quoted_line_breaks: bool = True) -> DataFrame:
     """Land every delivered CSV file of ``landing_dir`` as the bronze table at ``bronze_path``.
 
     Replaces the previous bronze copy; the landing folder is only read, and must
-    differ from the bronze location. Returns the landed table.
+    differ from the bronze location. Returns the landed table. Files that may hold
+    quoted line breaks are read whole, one task per file; with
+    ``quoted_line_breaks=False`` large files are read in parallel splits instead.
     """
     if landing_dir.rstrip("/") == bronze_path.rstrip("/"):
         raise ValueError("landing and bronze folders must differ")
+    if not quoted_line_breaks:
+        return _land_in_splits(spark, delivered_paths(spark, landing_dir, glob), bronze_path, required)
     raw = read_delivered(spark, landing_dir, required, glob)
     with one_file_per_task(spark):
         raw.write.mode("overwrite").parquet(bronze_path)
     return spark.read.parquet(bronze_path)
 
 
+# Above this many input splits the split-offset table is joined without a broadcast.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+def number_split_rows(rows: DataFrame) -> DataFrame:
+    """Line numbers for rows read in splits: the rows of earlier splits of the same
+    file, plus the row's position inside its split (ids run consecutively there).
+
+    The per-split table has one row per input split (data size / split size); it is
+    broadcast when its checked count allows, so the rows themselves never shuffle.
+    """
+    splits = rows.groupBy(SOURCE_FILE, "_block").agg(F.min("_id").alias("_min"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(SOURCE_FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(SOURCE_FILE, "_block", "_min",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = offsets.checkpoint() if offsets.count() > MAX_BROADCAST_SPLITS else F.broadcast(offsets)
+    numbered = rows.join(offsets, [SOURCE_FILE, "_block"])
+    line = (F.col("_id") - F.col("_min") + F.col("_offset") + 1).cast("bigint")
+    return numbered.withColumn(LINE_NUMBER, line).drop("_block", "_id", "_min", "_offset")
+
+
+def _land_in_splits(spark: SparkSession, paths: Sequence[str], bronze_path: str,
+                    required: Sequence[str]) -> DataFrame:
+    # The row ids are written once so that both uses below see the same ids.
+    side = bronze_path.rstrip("/") + ".splits"
+    read_files(spark, paths, required, splittable=True).write.mode("overwrite").parquet(side)
+    rows = spark.read.parquet(side)
+    number_split_rows(rows).select(*required, SOURCE_FILE, LINE_NUMBER).write.mode("overwrite").parquet(bronze_path)
+    fsu.delete_own(spark, side)
+    return spark.read.parquet(bronze_path)
+
+
 def append_bronze_paths(spark: SparkSession, paths: Sequence[str], bronze_path: str,
                         required: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Land only the given files, replacing any earlier landing of those same files.

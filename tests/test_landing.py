@@ -107,3 +107,29 @@ def test_refresh_twice_gives_same_counts_and_one_copy(spark, workdir):
     assert first["executive_summary"] == ("view", 1)
     assert spark.read.parquet(os.path.join(wh, "silver")).count() == 11
     assert not [p for p in os.listdir(wh) if p.endswith((".next", ".old", ".candidate"))]
+
+
+def test_split_reads_number_lines_like_whole_file_reads(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    base = _rows(RAW_COLUMNS)
+    for f in range(2):
+        rows = []
+        for i in range(3000):  # made-up rows whose key encodes file and line
+            r = list(base[i % len(base)])
+            r[0] = f"F{f}-{i + 1:05d}"
+            rows.append(r)
+        _write(os.path.join(landing, f"subscribers_2026010{f + 1}_000000.csv"), RAW_COLUMNS, rows)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(16 * 1024))
+    try:
+        split = land_bronze(spark, landing, os.path.join(workdir, "bronze_split"), quoted_line_breaks=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = split.select("customerID", "source_file", "line_number").collect()
+    assert len(got) == 6000
+    for r in got:
+        f, n = r.customerID[1:].split("-")
+        assert r.source_file == f"subscribers_2026010{int(f) + 1}_000000.csv" and r.line_number == int(n)
+    whole = land_bronze(spark, landing, os.path.join(workdir, "bronze_whole"))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
