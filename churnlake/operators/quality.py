@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,37 +188,43 @@ def quarantine_cells(df: DataFrame) -> DataFrame:
             .select(SOURCE_FILE, F.col(LINE_NUMBER).cast("bigint"), "_q.column_name", "_q.raw_value", "_q.reason"))
 
 
+# Above this many delivered files the file-rank table is joined without a broadcast.
+MAX_BROADCAST_FILES = 1_000_000
+
+
 def duplicate_key_report(df: DataFrame, key: str = RAW_KEY,
                          compare: Sequence[str] = RAW_COLUMNS[1:]) -> DataFrame:
     """Keys delivered more than once: copies, files, the kept copy and whether copies differ.
 
-    Aggregates per (key, file) and then per key, each partially before its
-    exchange, so a key holding a third of the rows is reduced inside the tasks.
-    Copies differ exactly when the smallest and largest row (as structs, NULL
-    equal to NULL) differ.
+    Every step is a hash aggregate with a partial step per task: files are
+    replaced by their rank (a table of one row per delivered file), so the kept
+    copy is the smallest ``rank << 32 | line`` as a long; rows are grouped by
+    (key, file, row content) and copies differ exactly when a key has more than
+    one distinct row content (NULL equal to NULL). Grouping on the row content
+    spreads a key that holds a third of the rows over many tasks.
     """
     keyed = df.withColumn(key, null_if_missing(key))
-    row = F.struct(*[F.col(c) for c in compare])
-    per_file = keyed.groupBy(key, SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(LINE_NUMBER).alias("_line"),
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-    )
-    per_key = per_file.groupBy(key).agg(
+    files = keyed.select(SOURCE_FILE).distinct()
+    files = files.select(SOURCE_FILE, (F.dense_rank().over(Window.orderBy(SOURCE_FILE)) - 1).alias("_f"))
+    ranks = F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
+    pos = F.shiftleft(F.col("_f").cast("bigint"), 32).bitwiseOR(F.col(LINE_NUMBER).cast("bigint"))
+    rows = keyed.join(ranks, SOURCE_FILE).select(
+        F.col(key).alias("_k"), "_f", pos.alias("_pos"), F.struct(*[F.col(c) for c in compare]).alias("_row"))
+    per_row = rows.groupBy("_k", "_f", "_row").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_pos"))
+    per_key = per_row.groupBy("_k").agg(
         F.sum("_n").alias("row_count"),
-        F.count(F.lit(1)).alias("file_count"),
-        F.min(F.struct(SOURCE_FILE, "_line")).alias("_kept"),
-        F.min("_lo").alias("_lo"),
-        F.max("_hi").alias("_hi"),
-    )
-    return per_key.where(F.col("row_count") >= 2).select(
-        F.col(key).alias("customer_id"),
+        F.count_distinct("_f").alias("file_count"),
+        F.count_distinct("_row").alias("_variants"),
+        F.min("_pos").alias("_kept"),
+    ).where(F.col("row_count") >= 2)
+    kept = per_key.join(ranks, F.shiftright(F.col("_kept"), 32) == F.col("_f"))
+    return kept.select(
+        F.col("_k").alias("customer_id"),
         F.col("row_count").cast("bigint"),
         F.col("file_count").cast("bigint"),
-        F.col(f"_kept.{SOURCE_FILE}").alias("kept_file"),
-        F.col("_kept._line").cast("bigint").alias("kept_line"),
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
+        F.col(SOURCE_FILE).alias("kept_file"),
+        F.col("_kept").bitwiseAND(F.lit(0xFFFFFFFF)).cast("bigint").alias("kept_line"),
+        (F.col("_variants") > 1).alias("conflicting"),
     )
 
 
