@@ -61,10 +61,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; when the session names none (a local run), a new
-    temporary folder is created and set for this session."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session without one gets a new temporary folder; on a
+    cluster a machine-local folder would not be shared, so the setting is required.
+    """
     base = checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         import tempfile
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="churnlake-"))
         base = checkpoint_dir(spark)
