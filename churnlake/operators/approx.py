@@ -37,12 +37,14 @@ def approx_unique_customers(extract: DataFrame, key: str = RAW_KEY, rsd: float =
 
 
 def approx_distinct_per_column(extract: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
-                               rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                               rsd: float = 0.01, exact_below: int = 1000,
+                               exact_rows: int = 5_000_000) -> DataFrame:
     """Estimated distinct non-NULL values per column; exact for low-cardinality columns.
 
-    One pass sketches every column. Columns whose estimate is under
-    ``exact_below`` are then counted exactly in a second pass; those columns have
-    few values, so their partial aggregates stay small.
+    Tables up to ``exact_rows`` rows are counted exactly (cheaper than sketches
+    at that size). Larger tables are sketched in one pass; columns whose estimate
+    is under ``exact_below`` are then counted exactly in a second pass, and those
+    columns have few values, so their partial aggregates stay small.
     """
     def long(cols):
         # In-task unpivot to (column_name, value); NULL values never count.
@@ -50,6 +52,12 @@ def approx_distinct_per_column(extract: DataFrame, columns: Sequence[str] = RAW_
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols
         ])).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull())
 
+    if extract.count() <= exact_rows:
+        exact_all = long(columns).distinct().groupBy("column_name").agg(
+            F.count(F.lit(1)).cast("bigint").alias("_exact"))
+        names = extract.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+        return names.join(F.broadcast(exact_all), "column_name", "left").select(
+            "column_name", F.coalesce("_exact", F.lit(0)).cast("bigint").alias("approx_distinct"))
     # One sketch per column group keeps each aggregation buffer small.
     sketch = long(columns).groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))

@@ -65,3 +65,15 @@ def test_samples_are_seeded_and_within_bounds(spark, sf_mid):
     seg = {r[0]: r[1] for r in staging.groupBy("customer_segment").count().collect()}
     for s, row in est.items():
         assert abs(row.estimated_customers - seg[s]) <= 4 * math.sqrt(seg[s] * 19) + 1
+
+
+def test_sketch_path_for_large_tables(spark, sf_mid):
+    extract = spark.read.parquet(f"{sf_mid}/subscriber_extract.parquet")
+    small = {r.column_name: r.approx_distinct for r in approx.approx_distinct_per_column(extract).collect()}
+    sketched = {r.column_name: r.approx_distinct
+                for r in approx.approx_distinct_per_column(extract, exact_rows=0).collect()}
+    for c, exact in small.items():
+        if exact <= 100:
+            assert sketched[c] == exact, c
+        else:
+            assert abs(sketched[c] - exact) <= 0.05 * exact, c
