@@ -32,7 +32,8 @@ def sf_mid(data_root) -> str:
 def spark():
     session = get_session(
         "churnlake-tests", master="local[4]", shuffle_partitions=4,
-        conf={"spark.driver.memory": "6g", "spark.sql.session.timeZone": "UTC"},
+        conf={"spark.driver.memory": "6g", "spark.sql.session.timeZone": "UTC",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="churnlake-test-warehouse-")},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
