@@ -52,3 +52,16 @@ def test_merge_into_stored_table_is_rerunnable(spark, sf_small, workdir):
     after = sorted(map(tuple, read_current(spark, path).collect()), key=repr)
     assert before == after
     assert _rows(read_current(spark, path)) == _rows(whole)
+
+
+def test_history_and_quarantine_tables_are_rewritten_identically(spark, sf_small, workdir):
+    from churnlake.plans.changefeed import write_history, write_quarantine
+    staging = spark.read.parquet(f"{sf_small}/subscriber_staging.parquet")
+    changes = spark.read.parquet(f"{sf_small}/subscriber_changes.parquet")
+    extract = spark.read.parquet(f"{sf_small}/subscriber_extract.parquet")
+    first = sorted(map(tuple, write_history(staging, changes, f"{workdir}/history").collect()), key=repr)
+    again = sorted(map(tuple, write_history(staging, changes, f"{workdir}/history").collect()), key=repr)
+    assert first == again and len(first) >= staging.count()
+    q1 = write_quarantine(extract, f"{workdir}/quarantine").count()
+    assert write_quarantine(extract, f"{workdir}/quarantine").count() == q1
+    assert extract.count() == spark.read.parquet(f"{sf_small}/subscriber_extract.parquet").count()
