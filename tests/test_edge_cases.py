@@ -2,6 +2,8 @@
 
 from decimal import Decimal as D
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from churnlake.operators.quality import duplicate_key_report
@@ -103,3 +105,30 @@ def test_results_do_not_depend_on_partitioning(spark):
     b = sorted(map(tuple, gold.churn_summary(silver.build_silver(df.repartition(7, F.rand(3))))
                    .drop("calculated_at").collect()))
     assert a == b
+
+
+def test_strict_rule_stops_the_write_and_keeps_the_old_table(spark, workdir):
+
+
+    from churnlake.plans.pipeline import build_and_check_silver
+    from churnlake.plans.silver import ConstraintViolation
+    path = f"{workdir}/silver"
+    clean = [r for r in EDGE_ROWS if r[0] not in ("I",)]  # row I holds the negative total
+    build_and_check_silver(spark, raw_frame(spark, clean), path, strict={"total_charges_nonnegative"})
+    before = spark.read.parquet(path).count()
+    with pytest.raises(ConstraintViolation):
+        build_and_check_silver(spark, raw_frame(spark, EDGE_ROWS), path, strict={"total_charges_nonnegative"})
+    assert spark.read.parquet(path).count() == before
+
+
+def test_failed_layer_check_stops_the_run(spark):
+
+
+    from churnlake.plans.pipeline import LayerCheckFailed, assert_layers, validate_layers
+    empty = raw_frame(spark, [])
+    check = validate_layers(empty, silver.build_silver(empty))
+    assert check.first().passed is False
+    with pytest.raises(LayerCheckFailed):
+        assert_layers(check)
+    good = raw_frame(spark, EDGE_ROWS)
+    assert assert_layers(validate_layers(good, silver.build_silver(good)))["passed"] is True
