@@ -113,21 +113,22 @@ def domain_violations(df: DataFrame, allowed: dict[str, Sequence[str]] = ALLOWED
     """Non-NULL raw values outside each column's allowed set, with count and first position.
 
     The allowed-set test runs before the unpivot's aggregate, so only violating
-    cells reach the exchange.
+    cells reach the exchange; the first position is the minimum of a packed
+    (file rank, line) long, so the aggregate is a plain hash aggregate.
     """
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
                  (F.col(c).isNotNull() & ~F.col(c).isin(*vals)).alias("bad"))
         for c, vals in allowed.items()
     ])).alias("_kv")
-    long = df.select(SOURCE_FILE, LINE_NUMBER, cells).where(F.col("_kv.bad"))
+    ranks = file_ranks(df)
+    long = df.join(ranks, SOURCE_FILE).select(packed_position().alias("_pos"), cells).where(F.col("_kv.bad"))
     g = long.groupBy(F.col("_kv.column_name").alias("column_name"), F.col("_kv.value").alias("value")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.min(F.struct(SOURCE_FILE, LINE_NUMBER)).alias("_first"),
+        F.min("_pos").alias("_first"),
     )
-    return g.select("column_name", "value", "rows",
-                    F.col(f"_first.{SOURCE_FILE}").alias("first_file"),
-                    F.col(f"_first.{LINE_NUMBER}").cast("bigint").alias("first_line"))
+    return unpack_position(ranks, g, "_first", "first_file", "first_line").select(
+        "column_name", "value", "rows", "first_file", "first_line")
 
 
 WELL_FORMED_KEY = r"^[0-9]{4}-[A-Z]{5}$"
@@ -192,6 +193,26 @@ def quarantine_cells(df: DataFrame) -> DataFrame:
 MAX_BROADCAST_FILES = 1_000_000
 
 
+def file_ranks(df: DataFrame) -> DataFrame:
+    """One row per source_file with its rank ``_f`` in name order (0-based), broadcast
+    when the checked file count allows; rows then carry a packed ``rank << 32 | line``
+    position that hash aggregates can take the minimum of."""
+    files = df.select(SOURCE_FILE).distinct()
+    files = files.select(SOURCE_FILE, (F.dense_rank().over(Window.orderBy(SOURCE_FILE)) - 1).alias("_f"))
+    return F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
+
+
+def packed_position() -> Column:
+    return F.shiftleft(F.col("_f").cast("bigint"), 32).bitwiseOR(F.col(LINE_NUMBER).cast("bigint"))
+
+
+def unpack_position(ranks: DataFrame, df: DataFrame, pos: str, file_alias: str, line_alias: str) -> DataFrame:
+    """Replace a packed position column by its file name and line number."""
+    joined = df.join(ranks, F.shiftright(F.col(pos), 32) == F.col("_f"))
+    return joined.withColumn(file_alias, F.col(SOURCE_FILE)).withColumn(
+        line_alias, F.col(pos).bitwiseAND(F.lit(0xFFFFFFFF)).cast("bigint")).drop(SOURCE_FILE, "_f", pos)
+
+
 def duplicate_key_report(df: DataFrame, key: str = RAW_KEY,
                          compare: Sequence[str] = RAW_COLUMNS[1:]) -> DataFrame:
     """Keys delivered more than once: copies, files, the kept copy and whether copies differ.
@@ -204,12 +225,10 @@ def duplicate_key_report(df: DataFrame, key: str = RAW_KEY,
     spreads a key that holds a third of the rows over many tasks.
     """
     keyed = df.withColumn(key, null_if_missing(key))
-    files = keyed.select(SOURCE_FILE).distinct()
-    files = files.select(SOURCE_FILE, (F.dense_rank().over(Window.orderBy(SOURCE_FILE)) - 1).alias("_f"))
-    ranks = F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
-    pos = F.shiftleft(F.col("_f").cast("bigint"), 32).bitwiseOR(F.col(LINE_NUMBER).cast("bigint"))
+    ranks = file_ranks(keyed)
     rows = keyed.join(ranks, SOURCE_FILE).select(
-        F.col(key).alias("_k"), "_f", pos.alias("_pos"), F.struct(*[F.col(c) for c in compare]).alias("_row"))
+        F.col(key).alias("_k"), "_f", packed_position().alias("_pos"),
+        F.struct(*[F.col(c) for c in compare]).alias("_row"))
     per_row = rows.groupBy("_k", "_f", "_row").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_pos"))
     per_key = per_row.groupBy("_k").agg(
         F.sum("_n").alias("row_count"),
@@ -217,13 +236,12 @@ def duplicate_key_report(df: DataFrame, key: str = RAW_KEY,
         F.count_distinct("_row").alias("_variants"),
         F.min("_pos").alias("_kept"),
     ).where(F.col("row_count") >= 2)
-    kept = per_key.join(ranks, F.shiftright(F.col("_kept"), 32) == F.col("_f"))
+    kept = unpack_position(ranks, per_key, "_kept", "kept_file", "kept_line")
     return kept.select(
         F.col("_k").alias("customer_id"),
         F.col("row_count").cast("bigint"),
         F.col("file_count").cast("bigint"),
-        F.col(SOURCE_FILE).alias("kept_file"),
-        F.col("_kept").bitwiseAND(F.lit(0xFFFFFFFF)).cast("bigint").alias("kept_line"),
+        "kept_file", "kept_line",
         (F.col("_variants") > 1).alias("conflicting"),
     )
 
