@@ -132,3 +132,22 @@ def test_failed_layer_check_stops_the_run(spark):
         assert_layers(check)
     good = raw_frame(spark, EDGE_ROWS)
     assert assert_layers(validate_layers(good, silver.build_silver(good)))["passed"] is True
+
+
+def test_ties_and_null_order_in_top_lists(spark):
+    rows = [raw_row("Z1", "5", "70.00", "350.00", "Yes", 1, Contract=None),
+            raw_row("A1", "5", "70.00", "350.00", "Yes", 2, Contract=None),
+            raw_row(None, "5", "70.00", "350.00", "Yes", 3, Contract=None),
+            raw_row("B1", "5", "90.00", "450.00", "Yes", 4, Contract="One year"),
+            raw_row("C1", "5", "90.00", "450.00", "No", 5, Contract="Two year")]
+    staged = silver.build_silver(raw_frame(spark, rows))
+    lost = [(r.contract_type, r.rank, r.customer_id) for r in gold.top_lost_customers(staged).collect()]
+    assert sorted(lost, key=lambda t: (t[0] is None, t[0] or "", t[1])) == [
+        ("One year", 1, "B1"), (None, 1, "A1"), (None, 2, "Z1"), (None, 3, None)]
+    top = [(r.rank, r.contract_type) for r in gold.top_revenue_segments(gold.revenue_analysis(staged)).collect()]
+    # 210.00 for the NULL contract beats 90.00; the two 90.00 cells tie and go by name.
+    assert sorted(top) == [(1, None), (2, "One year"), (3, "Two year")]
+    best = insights.highest_value_segment(gold.revenue_analysis(staged)).first()
+    assert best.contract_type is None and str(best.total_monthly_revenue) == "210.00"
+    preview = [r.customer_id for r in silver.silver_preview(staged).orderBy("rank").collect()]
+    assert preview == ["A1", "B1", "C1"]
