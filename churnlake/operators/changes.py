@@ -178,7 +178,7 @@ def subscriber_history(staging: DataFrame, changes: DataFrame) -> DataFrame:
     walked = ordered_walk(
         ev, "customer_id",
         chunk=day_chunk(F.col("_ts"), before=F.col("_seq") == 0),
-        order=[F.col("_seq"), F.col("_ts"), F.col(CHANGE_ID).asc_nulls_first()],
+        order=["_seq", "_ts", CHANGE_ID],
         value=F.col("_ts"), flag=F.col("_kind") != OP_DELETE)
     versions = walked.where(F.col("_kind") != OP_DELETE)
     return versions.select(
@@ -204,7 +204,7 @@ def contract_transitions(staging: DataFrame, changes: DataFrame) -> DataFrame:
     walked = ordered_walk(
         base.unionByName(ups), "_key",
         chunk=day_chunk(F.col("_ts"), before=F.col("_seq") == 0),
-        order=[F.col("_seq"), F.col("_ts"), F.col("_id")], value=F.col("_contract"))
+        order=["_seq", "_ts", "_id"], value=F.col("_contract"))
     steps = walked.where((F.col("_seq") == 1) & F.col("_prev").isNotNull())
     moved = steps.where(~F.col("_prev.v").eqNullSafe(F.col("_contract")))
     return moved.groupBy(F.col("_prev.v").alias("from_contract"), F.col("_contract").alias("to_contract")).agg(
