@@ -3,7 +3,7 @@
 Layers: raw CSV deliveries are landed as bronze (:mod:`churnlake.sources.landing`),
 cleaned into one staging row per customer (:mod:`churnlake.plans.silver`) and
 modelled into gold tables and reports (:mod:`churnlake.plans.gold`,
-:mod:`churnlake.plans.insights`); :mod:`churnlake.plans.pipeline` runs them all.
+:mod:`churnlake.plans.insights`); :mod:`churnlake.plans.refresh` runs them all.
 A change feed keeps the staging table current (:mod:`churnlake.operators.changes`,
 :mod:`churnlake.plans.changefeed`, :mod:`churnlake.streaming`).
 """

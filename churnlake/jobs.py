@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlake.operators import approx, changes as ch, compare, quality
 from churnlake.plans import gold, insights, silver
-from churnlake.plans import pipeline
+from churnlake.plans import refresh
 from churnlake.schema import SILVER_FIELDS
 from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.landing import append_history, read_history
@@ -182,7 +182,7 @@ def check_constraints(spark, tables_dir):
 def validate_layers(spark, tables_dir):
     bronze = _extract(spark, tables_dir)
     staged = silver.build_silver(bronze, RUN_TS)
-    return pipeline.validate_layers(bronze, staged, gold.executive_summary(staged, RUN_TS))
+    return refresh.validate_layers(bronze, staged, gold.executive_summary(staged, RUN_TS))
 
 
 def bronze_profile(spark, tables_dir):

@@ -132,10 +132,10 @@ def refresh_layers(spark: SparkSession, landing_dir: str, warehouse: str, run_ts
 
 
 def main(argv: list[str] | None = None) -> int:
-    """``python -m churnlake.plans.pipeline LANDING_DIR WAREHOUSE``; exit code 1 on failure."""
+    """``python -m churnlake.plans.refresh LANDING_DIR WAREHOUSE``; exit code 1 on failure."""
     args = sys.argv[1:] if argv is None else argv
     if len(args) != 2:
-        print("usage: python -m churnlake.plans.pipeline LANDING_DIR WAREHOUSE", file=sys.stderr)
+        print("usage: python -m churnlake.plans.refresh LANDING_DIR WAREHOUSE", file=sys.stderr)
         return 2
     from churnlake.session import get_session
     spark = get_session("churnlake-refresh")

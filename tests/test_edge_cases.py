@@ -110,7 +110,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_strict_rule_stops_the_write_and_keeps_the_old_table(spark, workdir):
 
 
-    from churnlake.plans.pipeline import build_and_check_silver
+    from churnlake.plans.refresh import build_and_check_silver
     from churnlake.plans.silver import ConstraintViolation
     path = f"{workdir}/silver"
     clean = [r for r in EDGE_ROWS if r[0] not in ("I",)]  # row I holds the negative total
@@ -124,7 +124,7 @@ def test_strict_rule_stops_the_write_and_keeps_the_old_table(spark, workdir):
 def test_failed_layer_check_stops_the_run(spark):
 
 
-    from churnlake.plans.pipeline import LayerCheckFailed, assert_layers, validate_layers
+    from churnlake.plans.refresh import LayerCheckFailed, assert_layers, validate_layers
     empty = raw_frame(spark, [])
     check = validate_layers(empty, silver.build_silver(empty))
     assert check.first().passed is False

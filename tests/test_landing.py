@@ -6,7 +6,7 @@ import os
 import pytest
 
 from churnlake.operators.quality import MissingColumnsError
-from churnlake.plans.pipeline import refresh_layers
+from churnlake.plans.refresh import refresh_layers
 from churnlake.schema import RAW_COLUMNS
 from churnlake.sources.landing import (
     NoDeliveredFiles, append_history, land_bronze, read_history, source_manifest,
