@@ -30,6 +30,7 @@ BANDS = 24
 ROWS = 4
 BINS = BANDS * ROWS
 CENTRES = 2
+TURNS = 3
 _EMPTY = np.uint64(2**64 - 1)
 _VALUE = np.uint64(2**55 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -155,10 +156,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     * An empty table gives an empty result.
 
     Exact copies collapse to one member first. Buckets are never expanded into
-    all pairs: in each turn every member is compared with a few members of its
-    bucket, unless links already connect the two, and turns go on until one
-    finds no new link. So the work grows with the number of members however
-    large a bucket is.
+    all pairs: over ``TURNS`` turns every member is compared with
+    1 + ``CENTRES`` * (``TURNS`` - 1) members of each of its ``BANDS`` buckets,
+    unless links already connect the two. So the work grows with the number of
+    members however large a bucket is. A text that is similar to very few members
+    of a bucket of thousands can stay alone.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = written(documents.mapInArrow(
@@ -172,8 +174,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     texts = written(documents.join(one_each, "doc_id").select("set_id", "n", "text"), "texts")
 
-    links, roots, turn, found = None, None, 0, 1
-    while found or turn < 2:
+    links, roots = None, None
+    for turn in range(TURNS):
         rooted = members.withColumn("root", F.col("set_id")) if roots is None else \
             members.join(roots, members.set_id == roots.node, "left") \
             .select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
@@ -188,11 +190,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
             pairs.join(left, "a").join(right, "b")
             .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
             .select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent), "a long, b long"), "links")
-        found = new.count()
-        if found:
+        if new.take(1):
             links = new if links is None else links.union(new)
             roots = components(links)
-        turn += 1
 
     grouped = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     if roots is None:

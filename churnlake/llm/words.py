@@ -23,6 +23,8 @@ _LETTER = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.u
 _LETTER[IS_SPACE] = 0
 _LOWER_LETTER = _LETTER.copy()
 _LOWER_LETTER[65:91] = _LETTER[97:123]
+_ANY_LETTER = _LETTER.copy()
+_ANY_LETTER[[9, 11, 12, 13, 32]] = _random.integers(1, 2**63, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15 - 2)
 _SPAN = 1 << 16
 
@@ -55,7 +57,7 @@ def _segment_hash(values: np.ndarray, start: np.ndarray) -> np.ndarray:
     offset = np.arange(len(values)) - np.repeat(start, np.diff(start, append=len(values)))
     weighted = values * _POWER[offset & (_SPAN - 1)]
     if len(offset) >= _SPAN and (high := offset.max() // _SPAN):
-        weighted *= _powers(_POWER[-1] * _BASE, high + 1)[offset // _SPAN]
+        weighted *= _powers(np.multiply(_POWER[-1:], _BASE)[0], high + 1)[offset // _SPAN]
     return mix(np.add.reduceat(weighted, start))
 
 
@@ -121,6 +123,20 @@ class Texts:
         at = np.flatnonzero(self.text_of[:n] == self.text_of[k - 1:])
         return at, mix(total[at])
 
+    @cached_property
+    def line_start(self) -> np.ndarray:
+        """Byte at which each line starts; texts split at line feeds, and an empty text has no line."""
+        breaks = np.flatnonzero(self.data == 10) + 1
+        return np.union1d(self.at[:-1][self.at[:-1] < self.at[1:]], breaks[~np.isin(breaks, self.at)])
+
+    def raw_lines(self) -> np.ndarray:
+        """A hash of each line's exact content, without its line feed."""
+        return _segment_hash(_ANY_LETTER[self.data], self.line_start)
+
+    def sequences(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """A hash of each run of words; run i goes from first[i] to first[i + 1], and none is empty."""
+        return _segment_hash(hashes, first)
+
 
 def sum_by(first: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive bounds; an empty range gives 0."""
