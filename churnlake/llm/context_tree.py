@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.tables import written
-from churnlake.llm.words import IS_SPACE, Texts, mix, small_batches, sum_by
+from churnlake.llm.words import IS_SPACE, Texts, small_batches, sum_by
 
-DEPTH = 6
+DEPTH = 5
 MAX_LEAVES = 1 << 19
 MAX_WORDS = 1 << 19
 END = 10
-_OF_DEPTH = np.arange(DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -47,14 +46,17 @@ def _stream(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(stream: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Each byte in the lowest bits, with the ``DEPTH`` bytes before it above; before a text are line feeds."""
+    """Each byte in the lowest bits, the ``DEPTH`` bytes before it above, the latest on top.
+
+    Grams in order then have their contexts of every length in order. Before a text are line feeds.
+    """
     position = np.arange(len(stream)) - np.repeat(start[:-1], np.diff(start))
     out = stream.astype(np.uint64)
     for j in range(1, DEPTH + 1):
         earlier = np.full(len(stream), END, dtype=np.uint64)
         earlier[j:] = stream[:-j]
         earlier[position < j] = END
-        out |= earlier << np.uint64(8 * j)
+        out |= earlier << np.uint64(8 * (DEPTH + 1 - j))
     return out
 
 
@@ -103,9 +105,9 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _node(context: np.ndarray, prefix: np.ndarray, depth: int) -> np.ndarray:
-    """The number of a decision: a context of ``depth`` bytes, and the bits of the byte so far."""
-    return mix((context << np.uint64(8) | prefix) + _OF_DEPTH[depth])
+def _context(grams: np.ndarray, depth: int) -> np.ndarray:
+    """The latest ``depth`` bytes before each gram's own."""
+    return grams >> np.uint64(8 * (DEPTH + 1 - depth))
 
 
 class ContextTree:
@@ -121,7 +123,7 @@ class ContextTree:
             full = byte[None, :] | np.uint64(256)
             prefix, bit = full >> (shift + np.uint64(1)), (full >> shift & np.uint64(1)).astype(bool)
             contexts = np.broadcast_to(context, prefix.shape).ravel()
-            node, at, group = np.unique(_node(contexts, prefix.ravel(), d), return_index=True, return_inverse=True)
+            node, at, group = np.unique(contexts << np.uint64(8) | prefix.ravel(), return_index=True, return_inverse=True)
             counts = np.broadcast_to(count, prefix.shape).ravel()
             ones = np.bincount(group, weights=counts * bit.ravel(), minlength=len(node))
             zeros = np.bincount(group, weights=counts, minlength=len(node)) - ones
@@ -135,8 +137,7 @@ class ContextTree:
             self.one.insert(0, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
             self.stay.insert(0, np.exp(np.minimum(np.log(0.5) + own - weighted, 0)).astype(np.float32))
             if d:
-                shorter = contexts[at] & np.uint64((1 << 8 * (d - 1)) - 1)
-                below = _node(shorter, prefix.ravel()[at], d - 1), weighted, zeros, ones
+                below = contexts[at] >> np.uint64(8) << np.uint64(8) | prefix.ravel()[at], weighted, zeros, ones
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each gram's byte in its context."""
@@ -148,8 +149,7 @@ class ContextTree:
             before, stay = np.full(len(grams), 0.5), np.zeros(len(grams))
             known = np.arange(len(grams))
             for d in range(DEPTH + 1):
-                context = grams[known] >> np.uint64(8) & np.uint64((1 << 8 * d) - 1)
-                node = _node(context, prefix[known], d)
+                node = _context(grams[known], d) << np.uint64(8) | prefix[known]
                 at = np.minimum(np.searchsorted(self.nodes[d], node), max(len(self.nodes[d]) - 1, 0))
                 hit = self.nodes[d][at] == node if len(self.nodes[d]) else np.zeros(len(node), dtype=bool)
                 known, at = known[hit], at[hit]
@@ -167,7 +167,8 @@ def train_tree(texts: DataFrame, max_leaves: int = MAX_LEAVES) -> ContextTree:
     grams = written(texts.select("text").mapInArrow(_tally(lambda t: _grams(*_stream(t))), "key long, n long")
                     .groupBy("key").agg(F.sum("n").alias("n")), "grams")
     levels = grams.select(F.explode(F.array(*(
-        F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("gram"))
+        F.struct(F.lit(d).alias("depth"), F.shiftleft(F.shiftrightunsigned("key", 8 * (DEPTH + 1 - d)), 8)
+                 .bitwiseOR(F.col("key").bitwiseAND(255)).alias("gram"))
         for d in range(DEPTH + 1)))).alias("at"), "n").groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n"))
     levels = written(levels.withColumn("context", F.shiftrightunsigned("gram", 8)), "levels")
     contexts = written(levels.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count("*").alias("leaves")),
@@ -190,7 +191,7 @@ def _score(tree: ContextTree, words: np.ndarray, logs: np.ndarray, end_log: floa
             found = np.empty(len(grams))
             found[hit] = value[at[hit]]
             found[~hit] = tree.log10(grams[~hit])
-            if len(seen) > 1 << 20:
+            if len(seen) > 1 << 21:
                 seen, value = grams, found
             elif not hit.all():
                 seen, value = np.concatenate([seen, grams[~hit]]), np.concatenate([value, found[~hit]])
