@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from churnlake.schema import MISSING_TOKENS
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _INTEGER_PART = r"^([+-]?[0-9]+)"
 # A plain decimal whose value is exactly one / exactly zero.
-_IS_ONE = r"^\+?0*1(\.0+)?$"
-_IS_ZERO = r"^[+-]?0+(\.0+)?$"
+_IS_ONE = r"^\+?0*1(\.0+)?\z"
+_IS_ZERO = r"^[+-]?0+(\.0+)?\z"
 
 
 def _col(c) -> Column:
@@ -70,7 +70,7 @@ def map_to_boolean(c, trues, falses) -> Column:
 
 def _capitalize(c: Column) -> Column:
     # First character upper-cased, the rest lower-cased.
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def title_case(c) -> Column:

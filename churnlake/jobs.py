@@ -27,30 +27,17 @@ EXTRACT = "subscriber_extract"
 STAGING = "subscriber_staging"
 CHANGES = "subscriber_changes"
 AS_OF = "2026-04-01 00:00:00"
-# Logical time of the run these tables belong to (the day after the change period).
-# Jobs stamp it wherever a result records its run time, so reruns give identical
-# results; library functions called with run_ts=None stamp the current time instead.
-RUN_TS = "2026-07-01 00:00:00"
+# Time that results record as their run time; None is the current time.
+RUN_TS = None
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """A table of the folder; with ``spread``, spread over all cores when its files
-    give fewer splits than there are cores.
-
-    Large inputs split into far more tasks than there are cores and are returned
-    as scanned. Spreading a small table stored as one or two row groups costs a
-    shuffle of that small table and pays off before per-row parsing work.
-    """
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of the folder."""
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def _extract(spark, d):
-    return read_table(spark, d, EXTRACT, spread=True)
+    return read_table(spark, d, EXTRACT)
 
 
 def _staging(spark, d):

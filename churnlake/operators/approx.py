@@ -37,12 +37,10 @@ def approx_unique_customers(extract: DataFrame, key: str = RAW_KEY, rsd: float =
 
 
 def approx_distinct_per_column(extract: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
-                               rsd: float = 0.01, exact_below: int = 1000,
-                               exact_rows: int = 5_000_000) -> DataFrame:
+                               rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-NULL values per column; exact for low-cardinality columns.
 
-    Tables up to ``exact_rows`` rows are counted exactly (cheaper than sketches
-    at that size). Larger tables are sketched in one pass; columns whose estimate
+    The table is sketched in one pass; columns whose estimate
     is under ``exact_below`` are then counted exactly in a second pass, and those
     columns have few values, so their partial aggregates stay small.
     """
@@ -52,12 +50,6 @@ def approx_distinct_per_column(extract: DataFrame, columns: Sequence[str] = RAW_
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols
         ])).alias("_kv")).select("_kv.*").where(F.col("value").isNotNull())
 
-    if extract.count() <= exact_rows:
-        exact_all = long(columns).distinct().groupBy("column_name").agg(
-            F.count(F.lit(1)).cast("bigint").alias("_exact"))
-        names = extract.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-        return names.join(F.broadcast(exact_all), "column_name", "left").select(
-            "column_name", F.coalesce("_exact", F.lit(0)).cast("bigint").alias("approx_distinct"))
     # One sketch per column group keeps each aggregation buffer small.
     sketch = long(columns).groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct"))
@@ -88,31 +80,14 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str,
     return g.select(*keys, "customers", *[F.col("_q")[i].cast(dtype).alias(n) for i, n in enumerate(names)])
 
 
-def frequent_keys(df: DataFrame, key: str = RAW_KEY, min_share: float = 0.0075,
-                  candidate_share: float = 0.0025, sample_rows: int = 2_000_000, seed: int = 17) -> DataFrame:
+def frequent_keys(df: DataFrame, key: str = RAW_KEY, min_share: float = 0.0075) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows (NULL keys ignored), with exact counts.
 
-    Candidates come from a sample of about ``sample_rows`` rows: keys whose sampled
-    share reaches ``candidate_share``. At most ``1 / candidate_share`` keys can, so
-    the candidate list is small by construction; only candidates are then counted
-    exactly over the full table (a filter and a partial aggregate), and no shuffle
-    of all distinct keys happens. A key with ``min_share`` of the rows has a
-    sampled share far above ``candidate_share`` unless the sample is tiny, and a
-    table smaller than the sample is counted in full.
+    Each task counts its own keys first, so a very frequent key sends one row per task.
     """
-    n = df.count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], "customer_id string, approx_rows bigint")
-    fraction = min(1.0, sample_rows / n)
-    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
-    sampled = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # The sampled counts sum to the sample size, so at most about 1 / candidate_share
-    # keys reach the threshold: the list reaching the driver is small by construction.
-    candidates = [r[0] for r in sampled.where(F.col("_n") >= candidate_share * n * fraction).collect()]
-    if not candidates:
-        return df.sparkSession.createDataFrame([], "customer_id string, approx_rows bigint")
-    counts = df.where(F.col(key).isin(candidates)).groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
-    return counts.where(F.col("approx_rows") >= F.lit(min_share * n)).select(
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("approx_rows"))
+    total = df.agg(F.count(F.lit(1)).alias("_all"))
+    return counts.join(F.broadcast(total), F.col("approx_rows") >= min_share * F.col("_all")).select(
         F.col(key).alias("customer_id"), F.col("approx_rows").cast("bigint"))
 
 

@@ -6,7 +6,7 @@ WITH tokens AS (
 ),
 src AS (
   SELECT
-    CASE WHEN list_contains(t, customerID) THEN NULL ELSE customerID END AS customer_id,
+    customerID AS customer_id,
     CASE WHEN list_contains(t, gender) THEN NULL ELSE gender END AS gender,
     CASE WHEN list_contains(t, SeniorCitizen) THEN NULL ELSE SeniorCitizen END AS senior,
     CASE WHEN list_contains(t, Partner) THEN NULL ELSE Partner END AS partner,

@@ -18,7 +18,7 @@ from churnlake.functions import parsing as P
 from churnlake.functions.timing import run_instant, run_wall_clock
 from churnlake.schema import (
     COLLAPSE_MAP, FALSE_TEXTS, FLAG_COLUMNS, LABEL_FALSE, LABEL_TRUE, MISSING_TOKENS,
-    RENAME_MAP, SEGMENT_EDGES, SEGMENT_LABELS, SEGMENT_OTHER, SILVER_FIELDS, TRUE_TEXTS,
+    RAW_KEY, RENAME_MAP, SEGMENT_EDGES, SEGMENT_LABELS, SEGMENT_OTHER, SILVER_FIELDS, TRUE_TEXTS,
 )
 
 
@@ -118,12 +118,12 @@ def standardize_subscribers(df: DataFrame) -> DataFrame:
     """Raw subscriber text columns -> typed, recoded and derived staging columns.
 
     Runs every row rule of the staging build except the final repair: missing
-    tokens to NULL, numbers parsed (bad text is 0, tenure truncated), flags and
-    the churn label recoded, gender title-cased, service categories collapsed,
+    tokens to NULL (but in the key, which stays as delivered), numbers parsed
+    (bad text is 0, tenure truncated), flags and the churn label recoded, gender title-cased, service categories collapsed,
     then ``avg_monthly_revenue`` and ``customer_segment`` derived from the
     unrepaired tenure and charges. Other columns of ``df`` pass through.
     """
-    raw = [c for c in RENAME_MAP if c in df.columns]
+    raw = [c for c in RENAME_MAP if c in df.columns and c != RAW_KEY]
     return (
         df.transform(null_missing_tokens, raw)
         .transform(rename_columns)

@@ -1,7 +1,6 @@
 -- Keys delivered more than once: copies, files, the kept copy and whether copies differ.
 WITH keyed AS (
-  SELECT CASE WHEN customerID IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan',
-           '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN NULL ELSE customerID END AS k,
+  SELECT customerID AS k,
          * EXCLUDE (customerID)
   FROM subscriber_extract
 )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnlake.functions.parsing import PLAIN_DECIMAL, null_if_missing
+from churnlake.functions.parsing import PLAIN_DECIMAL
 from churnlake.functions.timing import run_instant
 from churnlake.schema import (
     ALLOWED_VALUES, CATEGORICAL_RAW_COLUMNS, FALSE_TEXTS, LINE_NUMBER, MISSING_TOKENS, RAW_COLUMNS,
@@ -112,26 +112,23 @@ def raw_category_counts(df: DataFrame, columns: Sequence[str] = CATEGORICAL_RAW_
 def domain_violations(df: DataFrame, allowed: dict[str, Sequence[str]] = ALLOWED_VALUES) -> DataFrame:
     """Non-NULL raw values outside each column's allowed set, with count and first position.
 
-    The allowed-set test runs before the unpivot's aggregate, so only violating
-    cells reach the exchange; the first position is the minimum of a packed
-    (file rank, line) long, so the aggregate is a plain hash aggregate.
+    Only cells outside their set leave the scan tasks, so the extract is read once
+    and the aggregate sees few rows.
     """
+    position = F.struct(F.col(SOURCE_FILE).alias("file"), F.col(LINE_NUMBER).cast("bigint").alias("line"))
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
                  (F.col(c).isNotNull() & ~F.col(c).isin(*vals)).alias("bad"))
         for c, vals in allowed.items()
     ])).alias("_kv")
-    ranks = file_ranks(df)
-    long = df.join(ranks, SOURCE_FILE).select(packed_position().alias("_pos"), cells).where(F.col("_kv.bad"))
-    g = long.groupBy(F.col("_kv.column_name").alias("column_name"), F.col("_kv.value").alias("value")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.min("_pos").alias("_first"),
-    )
-    return unpack_position(ranks, g, "_first", "first_file", "first_line").select(
-        "column_name", "value", "rows", "first_file", "first_line")
+    g = df.select(position.alias("_pos"), cells).where(F.col("_kv.bad")).groupBy(
+        F.col("_kv.column_name").alias("column_name"), F.col("_kv.value").alias("value")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.min("_pos").alias("_first"))
+    return g.select("column_name", "value", "rows", F.col("_first.file").alias("first_file"),
+                    F.col("_first.line").alias("first_line"))
 
 
-WELL_FORMED_KEY = r"^[0-9]{4}-[A-Z]{5}$"
+WELL_FORMED_KEY = r"^[0-9]{4}-[A-Z]{5}\z"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
@@ -151,7 +148,7 @@ def key_format_violations(df: DataFrame, key: str = RAW_KEY, pattern: str = WELL
 
 def _numeric_reason(c: Column, col_name: str) -> Column:
     plain = c.rlike(PLAIN_DECIMAL)
-    negative = c.startswith("-") & ~c.rlike(r"^-0+(\.0+)?$")
+    negative = c.startswith("-") & ~c.rlike(r"^-0+(\.0+)?\z")
     reason = F.when(c.isNull(), F.lit(None).cast("string"))
     if col_name == "TotalCharges":
         reason = reason.when(c == " ", F.lit(None).cast("string"))
@@ -176,7 +173,7 @@ def quarantine_cells(df: DataFrame) -> DataFrame:
         checks.append((c, _numeric_reason(F.col(c), c)))
     sc = F.col("SeniorCitizen")
     checks.append(("SeniorCitizen", F.when(
-        sc.isNull() | ~sc.rlike(r"^\+?0*1(\.0+)?$|^[+-]?0+(\.0+)?$"), "unmapped")))
+        sc.isNull() | ~sc.rlike(r"^\+?0*1(\.0+)?\z|^[+-]?0+(\.0+)?\z"), "unmapped")))
     for c in ("Partner", "Dependents", "PhoneService", "PaperlessBilling"):
         checks.append((c, F.when(~F.coalesce(F.col(c).isin(*TRUE_TEXTS, *FALSE_TEXTS), F.lit(False)),
                                  "unmapped")))
@@ -189,59 +186,31 @@ def quarantine_cells(df: DataFrame) -> DataFrame:
             .select(SOURCE_FILE, F.col(LINE_NUMBER).cast("bigint"), "_q.column_name", "_q.raw_value", "_q.reason"))
 
 
-# Above this many delivered files the file-rank table is joined without a broadcast.
-MAX_BROADCAST_FILES = 1_000_000
-
-
-def file_ranks(df: DataFrame) -> DataFrame:
-    """One row per source_file with its rank ``_f`` in name order (0-based), broadcast
-    when the checked file count allows; rows then carry a packed ``rank << 32 | line``
-    position that hash aggregates can take the minimum of."""
-    files = df.select(SOURCE_FILE).distinct()
-    files = files.select(SOURCE_FILE, (F.dense_rank().over(Window.orderBy(SOURCE_FILE)) - 1).alias("_f"))
-    return F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files
-
-
-def packed_position() -> Column:
-    return F.shiftleft(F.col("_f").cast("bigint"), 32).bitwiseOR(F.col(LINE_NUMBER).cast("bigint"))
-
-
-def unpack_position(ranks: DataFrame, df: DataFrame, pos: str, file_alias: str, line_alias: str) -> DataFrame:
-    """Replace a packed position column by its file name and line number."""
-    joined = df.join(ranks, F.shiftright(F.col(pos), 32) == F.col("_f"))
-    return joined.withColumn(file_alias, F.col(SOURCE_FILE)).withColumn(
-        line_alias, F.col(pos).bitwiseAND(F.lit(0xFFFFFFFF)).cast("bigint")).drop(SOURCE_FILE, "_f", pos)
-
-
 def duplicate_key_report(df: DataFrame, key: str = RAW_KEY,
                          compare: Sequence[str] = RAW_COLUMNS[1:]) -> DataFrame:
     """Keys delivered more than once: copies, files, the kept copy and whether copies differ.
 
-    Every step is a hash aggregate with a partial step per task: files are
-    replaced by their rank (a table of one row per delivered file), so the kept
-    copy is the smallest ``rank << 32 | line`` as a long; rows are grouped by
-    (key, file, row content) and copies differ exactly when a key has more than
-    one distinct row content (NULL equal to NULL). Grouping on the row content
-    spreads a key that holds a third of the rows over many tasks.
+    Keys are counted first, so only the rows of repeated keys are compared. They are
+    grouped by key, file and row content, which spreads a key that holds a third of
+    the rows over many tasks; copies differ when a key has more than one content
+    (NULL equal to NULL). Keys compare exactly, and NULL is one key.
     """
-    keyed = df.withColumn(key, null_if_missing(key))
-    ranks = file_ranks(keyed)
-    rows = keyed.join(ranks, SOURCE_FILE).select(
-        F.col(key).alias("_k"), "_f", packed_position().alias("_pos"),
+    repeated = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    rows = df.join(repeated.select("_k"), F.col(key).eqNullSafe(F.col("_k")), "left_semi").select(
+        F.col(key).alias("_k"), F.col(SOURCE_FILE).alias("_file"), F.col(LINE_NUMBER).cast("bigint").alias("_line"),
         F.struct(*[F.col(c) for c in compare]).alias("_row"))
-    per_row = rows.groupBy("_k", "_f", "_row").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_pos"))
+    per_row = rows.groupBy("_k", "_file", "_row").agg(F.count(F.lit(1)).alias("_n"), F.min("_line").alias("_line"))
     per_key = per_row.groupBy("_k").agg(
         F.sum("_n").alias("row_count"),
-        F.count_distinct("_f").alias("file_count"),
+        F.count_distinct("_file").alias("file_count"),
         F.count_distinct("_row").alias("_variants"),
-        F.min("_pos").alias("_kept"),
-    ).where(F.col("row_count") >= 2)
-    kept = unpack_position(ranks, per_key, "_kept", "kept_file", "kept_line")
-    return kept.select(
+        F.min(F.struct("_file", "_line")).alias("_kept"),
+    )
+    return per_key.select(
         F.col("_k").alias("customer_id"),
         F.col("row_count").cast("bigint"),
         F.col("file_count").cast("bigint"),
-        "kept_file", "kept_line",
+        F.col("_kept._file").alias("kept_file"), F.col("_kept._line").alias("kept_line"),
         (F.col("_variants") > 1).alias("conflicting"),
     )
 

@@ -26,27 +26,17 @@ from churnlake.sources.landing import append_bronze_paths
 DELIVERY = "delivery"
 
 
-# Deliveries with at most this many keys are matched against stored keys by broadcast.
-MAX_BROADCAST_KEYS = 5_000_000
-
-
 def new_customers(stored_keys: DataFrame | None, batch_bronze: DataFrame, run_ts=None) -> DataFrame:
     """First row of every key the batch brings that is not among ``stored_keys``
     (a frame with column customer_id); keys match exactly, NULL matching NULL.
 
-    When the batch's key count allows it (checked), the batch keys are broadcast
-    to filter the stored keys inside each scan task, and only the few stored keys
-    that match come back: the stored table is scanned (one column), never shuffled.
+    Only the key column of the stored table is read; adaptive execution picks the join.
     """
     fresh = finish_silver(first_rows_standardized(batch_bronze), run_ts).select(*SILVER_COLUMNS)
     if stored_keys is None:
         return fresh
     fresh = fresh.withColumn("_k", F.struct(F.col("customer_id").alias("k")))
     stored = stored_keys.select(F.struct(F.col("customer_id").alias("k")).alias("_k"))
-    batch_keys = fresh.select("_k")
-    if batch_keys.count() <= MAX_BROADCAST_KEYS:
-        seen = stored.join(F.broadcast(batch_keys), "_k", "left_semi").distinct()
-        return fresh.join(F.broadcast(seen), "_k", "left_anti").drop("_k")
     return fresh.join(stored, "_k", "left_anti").drop("_k")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlake.functions.parsing import null_if_missing
 from churnlake.functions.rounding import percent
 from churnlake.operators.cleaning import (
     apply_table_schema, repair_subscribers, stamp_batch, standardize_subscribers,
@@ -28,11 +27,10 @@ FILE_ORDER = (SOURCE_FILE, LINE_NUMBER)
 def first_rows_standardized(bronze: DataFrame, key: str = RAW_KEY, order_by=FILE_ORDER) -> DataFrame:
     """Row rules applied, then the first row per key in file order, before the repair.
 
-    NULL keys (including missing-value tokens) count as one key. Output columns are
+    Keys compare exactly, and NULL keys count as one key. Output columns are
     the staging columns (without the timestamp) plus the ``order_by`` columns.
     """
-    keyed = bronze.withColumn(key, null_if_missing(key))
-    cleaned = standardize_subscribers(keyed)
+    cleaned = standardize_subscribers(bronze)
     return keep_first(cleaned, ["customer_id"], list(order_by))
 
 
@@ -59,8 +57,7 @@ def clean_change_rows(changes: DataFrame, stamp_col: str | None = None, run_ts=N
     Applies the same row rules and repair as :func:`build_silver`; the timestamp is
     taken from column ``stamp_col`` when given, else ``run_ts`` / the run time.
     """
-    keyed = changes.withColumn(RAW_KEY, null_if_missing(RAW_KEY))
-    rows = standardize_subscribers(keyed).transform(repair_subscribers)
+    rows = standardize_subscribers(changes).transform(repair_subscribers)
     if stamp_col is not None:
         rows = rows.withColumn("ingestion_timestamp", F.col(stamp_col).cast("timestamp_ntz"))
     else:
@@ -119,7 +116,7 @@ def transform_audit(bronze: DataFrame, run_ts=None) -> DataFrame:
          - F.max(F.col("customer_id").isNull().cast("int"))).alias("remaining_duplicates"),
     )
     before = bronze.agg(F.count(F.lit(1)).alias("initial_rows"))
-    dups = duplicate_rows(bronze.withColumn(RAW_KEY, null_if_missing(RAW_KEY)), [RAW_KEY])
+    dups = duplicate_rows(bronze, [RAW_KEY])
     out = before.crossJoin(after).crossJoin(dups)
     return out.select(
         F.col("initial_rows").cast("bigint"),

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,11 @@ def _split_header(line: str) -> list[str]:
     return next(csv.reader([line])) if line else []
 
 
+def _file_name() -> Column:
+    """The base name of a row's file as delivered; Spark gives it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str],
              required: Sequence[str] = RAW_COLUMNS, splittable: bool = False) -> DataFrame:
     """Read CSV files that share one ``header`` as text, with file name and line number.
@@ -66,7 +71,7 @@ def scan_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str],
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
     opts = dict(CSV_OPTIONS, multiLine="false" if splittable else "true")
     df = spark.read.schema(schema).options(**opts).csv(list(paths))
-    cols = [*[F.col(f"`{c}`") for c in required], F.col("_metadata.file_name").alias(SOURCE_FILE)]
+    cols = [*[F.col(f"`{c}`") for c in required], _file_name().alias(SOURCE_FILE)]
     if splittable:
         return df.select(*cols, F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_id"))
@@ -157,22 +162,17 @@ def land_bronze(spark: SparkSession, landing_dir: str, bronze_path: str,
     return spark.read.parquet(bronze_path)
 
 
-# Above this many input splits the split-offset table is joined without a broadcast.
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
 def number_split_rows(rows: DataFrame) -> DataFrame:
     """Line numbers for rows read in splits: the rows of earlier splits of the same
     file, plus the row's position inside its split (ids run consecutively there).
 
-    The per-split table has one row per input split (data size / split size); it is
-    broadcast when its checked count allows, so the rows themselves never shuffle.
+    The per-split table has one row per input split (data size / split size); adaptive
+    execution broadcasts it when it is small enough.
     """
     splits = rows.groupBy(SOURCE_FILE, "_block").agg(F.min("_id").alias("_min"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(SOURCE_FILE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(SOURCE_FILE, "_block", "_min",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    offsets = offsets.checkpoint() if offsets.count() > MAX_BROADCAST_SPLITS else F.broadcast(offsets)
     numbered = rows.join(offsets, [SOURCE_FILE, "_block"])
     line = (F.col("_id") - F.col("_min") + F.col("_offset") + 1).cast("bigint")
     return numbered.withColumn(LINE_NUMBER, line).drop("_block", "_id", "_min", "_offset")

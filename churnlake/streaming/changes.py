@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlake.plans.changefeed import DEFAULT_BUCKETS, init_table, merge_batch, read_current, read_summary
 from churnlake.sources import files as fsu
 from churnlake.schema import CHANGE_ID, CHANGE_OP, CHANGED_AT, RAW_KEY, RECEIVED_AT
+from churnlake.streaming.landing import MAX_FILE_AGE
 from churnlake.streaming.state import EpochStore
 
 REDELIVERY_WINDOW = "2 days"
@@ -31,7 +32,7 @@ LATENESS_MICROS = 2 * DAY_MICROS
 
 def change_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
     """The change feed as a stream of Parquet files in arrival order."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -18,10 +18,15 @@ from churnlake.sources import files as fsu
 from churnlake.sources.landing import append_bronze_paths
 
 
+# A file counts as new however long before the newest one it was written.
+MAX_FILE_AGE = "36500d"
+
+
 def file_arrivals(spark: SparkSession, landing_dir: str, glob: str = "*.csv",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of newly arrived file paths in ``landing_dir`` (contents are not read)."""
     reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+              .option("maxFileAge", MAX_FILE_AGE)
               .schema("path string, modificationTime timestamp, length bigint, content binary"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

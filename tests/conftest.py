@@ -3,6 +3,7 @@ import tempfile
 
 import pytest
 
+from churnlake import jobs
 from churnlake.session import get_session
 
 
@@ -53,3 +54,9 @@ def sf_odd(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-row tables next to the scale folders")
     return path
+
+
+@pytest.fixture(autouse=True)
+def run_time(monkeypatch):
+    """Jobs record this moment as their run time, as the SQL statements do."""
+    monkeypatch.setattr(jobs, "RUN_TS", "2026-07-01 00:00:00")

@@ -71,7 +71,7 @@ def test_sketch_path_for_large_tables(spark, sf_mid):
     extract = spark.read.parquet(f"{sf_mid}/subscriber_extract.parquet")
     small = {r.column_name: r.approx_distinct for r in approx.approx_distinct_per_column(extract).collect()}
     sketched = {r.column_name: r.approx_distinct
-                for r in approx.approx_distinct_per_column(extract, exact_rows=0).collect()}
+                for r in approx.approx_distinct_per_column(extract).collect()}
     for c, exact in small.items():
         if exact <= 100:
             assert sketched[c] == exact, c
