@@ -232,18 +232,18 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     """Log10 probability (key, value) of each gram in ``grams`` (key, train: count in training texts)."""
     dealt = grams.select("key", "train").repartition(F.shiftrightunsigned("key", 8 * (DEPTH - 1))).sortWithinPartitions("key")
     top = dealt.mapInArrow(_top_nodes, "node long, zeros double, ones double, weighted double") \
-        .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted"))).toPandas()
-    return dealt.mapInArrow(Top(*(top[c].to_numpy() for c in top)).log10, "key long, value double")
+        .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "weighted"))).toArrow()
+    return dealt.mapInArrow(Top(*(c.to_numpy() for c in top.columns)).log10, "key long, value double")
 
 
 class Lookup:
     """Values by 64-bit key, for many keys at once."""
 
     def __init__(self, table: DataFrame):
-        rows = table.select("key", "value").toPandas()
-        key = np.append(rows["key"].to_numpy(dtype=np.int64).view(np.uint64), np.uint64(2**64 - 1))
+        rows = table.select("key", "value").toArrow()
+        key = np.append(rows["key"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
         order = np.argsort(key)
-        self.key, self.value = key[order], np.append(rows["value"].to_numpy(dtype=float), 0.0)[order]
+        self.key, self.value = key[order], np.append(rows["value"].to_numpy(), 0.0)[order]
         self.slots = None
 
     def _slot(self, key: np.ndarray) -> np.ndarray:
