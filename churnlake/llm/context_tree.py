@@ -34,6 +34,8 @@ MAX_WORDS = 1 << 19
 MAX_HELD = 1 << 19
 #: Grams weighed at a time; a two-byte context is never cut.
 PIECE = 1 << 18
+#: Bytes of text scored at a time.
+PART = 1 << 20
 END = 10
 _HALF = np.log(0.5)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -90,7 +92,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([same(kind == "word"), pa.array(key.view(np.int64)), pa.array(n),
                                            pa.array(n if kind != "other" else np.zeros_like(n))], ["word", "key", "n", "train"])
 
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, limit=2 * PART):
         for other in (False, True):
             texts = _ended(batch.filter(pc.equal(batch.column("held_out"), other)).column("text"))
             if not texts.n:
@@ -267,7 +269,7 @@ def _score(grams: Lookup, words: Lookup, end_log: float):
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~hit))[first].astype(np.int32)), pa.array(key[~hit].view(np.int64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=PART):
             texts = _ended(batch.column("text"))
             key, start = _grams(texts)
             value, hit = grams.find(key)
