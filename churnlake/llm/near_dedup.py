@@ -8,8 +8,10 @@ a round serves one bin alone, so filling always ends. Two sets agree in a
 coordinate with a probability equal to their similarity, with the concentration
 of independent hash functions but in near-linear time.
 
-Texts that share all coordinates of a band become candidates, and a link counts
-only after comparing the full shingle sets.
+Texts that share all coordinates of a band lie in one bucket. Each is compared
+with the bucket's most central text, which settles nearly all groups in one pass.
+What that leaves open inside a bucket is compared exactly, in blocks. A link
+counts only after comparing the full shingle sets.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ SHINGLE = 5
 BANDS = 24
 ROWS = 4
 BINS = BANDS * ROWS
-CENTRES = 2
-TURNS = 3
+SALTS = 64
+BLOCK_ROWS = 512
+BLOCK_BYTES = 4 << 20
 _EMPTY = np.uint64(2**64 - 1)
 _VALUE = np.uint64(2**55 - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -92,8 +95,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)), keys.ravel())
         size = np.bincount(owner, minlength=texts.n)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(size), pa.array(set_id, mask=size == 0), bands],
-            ["doc_id", "n_shingles", "set_id", "bands"])
+            [batch.column("doc_id"), batch.column("text"), pa.array(size), pa.array(set_id, mask=size == 0), bands],
+            ["doc_id", "text", "n_shingles", "set_id", "bands"])
 
 
 def _set_ids(owner: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
@@ -120,25 +123,81 @@ def _similar(percent: int):
     return check
 
 
-def _centres(members: DataFrame, turn: int) -> DataFrame:
-    """Candidate pairs: each member of a bucket with a few members chosen for the whole bucket.
-
-    The first turn takes the smallest set id of the bucket, later turns take
-    ``CENTRES`` members in an order that depends on the turn and the bucket.
+def shared_counts(owner: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of n sets share, as an n x n matrix."""
+    _, code, times = np.unique(value, return_inverse=True, return_counts=True)
+    common = times > 1
+    owner, code = owner[common[code]], (np.cumsum(common) - 1)[code[common[code]]]
+    order = np.argsort(code)
+    owner, code = owner[order], code[order]
+    out = np.zeros((n, n), dtype=np.float32)
+    width = 2048
+    for low in range(0, int(common.sum()), width):
+        part = slice(*np.searchsorted(code, [low, low + width]))
+        holds = np.zeros((n, width), dtype=np.float32)
+        holds[owner[part], code[part] - low] = 1
+        out += holds @ holds.T
+    return out.astype(np.int64)
+
+
+def _links_in_block(percent: int):
+    """Links between a block's open texts and its other texts, one for each group that a text reaches."""
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        n = block.num_rows
+        owner, value = shingle_sets(Texts(pa.concat_arrays(block.column("text").chunks)))
+        size = np.bincount(owner, minlength=n)
+        shared = shared_counts(owner, value, n)
+        root = block.column("root").to_numpy()
+        asks, answers = (block.column(c).to_numpy() for c in ("asks", "answers"))
+        similar = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
+        a, b = np.nonzero(similar & (root[:, None] != root[None, :]) & asks[:, None] & answers[None, :])
+        links = np.unique(np.stack([root[a], root[b]], axis=1), axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+    return compare
+
+
+def _links_to_centres(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) of the members of each bucket with its centre, the member that meets most others.
+
+    A centre may serve very many texts, so its text is dealt out in up to ``SALTS`` copies.
+    """
+    centres = members.groupBy("key").agg(F.max(F.struct("met", "set_id")).alias("centre"))
+    pairs = written(
+        members.join(centres, "key").select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b"))
+        .filter("a != b").distinct().withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS))), "pairs")
+    left = texts.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("text").alias("text_b"))
+    right = pairs.select("b", "salt").distinct().join(right, "b")
+    return pairs.join(left, "a").join(right, ["b", "salt"]) \
+        .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)") \
+        .select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent), "a long, b long")
+
+
+def _links_left(members: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All links between groups that still share a bucket, as pairs of roots (a, b).
+
+    The texts outside the group of a bucket's centre are compared with the whole
+    bucket. Both sides are cut into blocks of about ``BLOCK_ROWS`` texts or
+    ``BLOCK_BYTES``, and each two blocks meet in a task of their own.
     """
-    if turn == 0:
-        picks = [F.min("set_id").alias("pick0")]
-    else:
-        salts = [F.xxhash64("key", F.lit(turn), F.lit(i)) for i in range(CENTRES)]
-        picks = [F.min(F.col("set_id").bitwiseXOR(salt)).alias(f"pick{i}") for i, salt in enumerate(salts)]
-    chosen = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), *picks) \
-        .filter("low < high")
-    if turn:
-        chosen = chosen.select("key", *(F.col(f"pick{i}").bitwiseXOR(salt).alias(f"pick{i}")
-                                        for i, salt in enumerate(salts)))
-    chosen = written(chosen.select("key", F.array(*(f"pick{i}" for i in range(len(picks)))).alias("picks")), "centres")
-    return members.join(chosen, "key").select(F.col("set_id").alias("a"), "root", F.explode("picks").alias("b")) \
-        .filter("a != b").distinct()
+    rooted = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
+        .withColumn("root", F.coalesce("root", "set_id"))
+    buckets = rooted.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct("met", "set_id", "root")).alias("centre"),
+        F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("set_id")).alias("same"))
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES))
+    buckets = written(buckets.filter("low < high AND n > 2").dropDuplicates(["n", "same"])
+                      .select("key", F.col("centre.root").alias("main"), parts.alias("parts")), "open-buckets")
+    cells = """array_union(
+        transform(sequence(0, parts - 1), i -> i * parts + own),
+        if(root != main, transform(sequence(0, parts - 1), i -> own * parts + i), array()))"""
+    placed = rooted.join(buckets, "key").withColumn("own", F.expr("pmod(xxhash64(set_id), parts)")) \
+        .withColumn("cell", F.explode(F.expr(cells))) \
+        .select("key", "cell", "set_id", "root", F.expr("root != main AND cell div parts = own").alias("asks"),
+                F.expr("cell % parts = own").alias("answers"))
+    return placed.join(texts.select("set_id", "text"), "set_id").groupBy("key", "cell") \
+        .applyInArrow(_links_in_block(percent), "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -155,53 +214,33 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     * Repeated rows come back as often as they came in; other columns are ignored.
     * An empty table gives an empty result.
 
-    Exact copies collapse to one member first. Buckets are never expanded into
-    all pairs: over ``TURNS`` turns every member is compared with
-    1 + ``CENTRES`` * (``TURNS`` - 1) members of each of its ``BANDS`` buckets,
-    unless links already connect the two. So the work grows with the number of
-    members however large a bucket is. A text that is similar to very few members
-    of a bucket of thousands can stay alone.
+    Exact copies collapse to one member first. The first pass compares each text
+    with at most one other for each of its ``BANDS`` buckets. The second finds
+    every link that is left between texts of one bucket; its work grows with the
+    texts outside the bucket's main group times the size of the bucket.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = written(documents.mapInArrow(
-        _signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
+        _signatures, "doc_id long, text string, n_shingles long, set_id long, bands array<long>"), "signatures")
     known = signed.filter("set_id IS NOT NULL AND doc_id IS NOT NULL")
-    members = known.select("set_id", F.explode("bands").alias("key"))
-    shared = written(members.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                     .filter("low < high").select("key"), "buckets")
-    members = written(members.join(shared, "key").distinct(), "members")
-    one_each = known.join(members.select("set_id").distinct(), "set_id", "left_semi") \
-        .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    texts = written(documents.join(one_each, "doc_id").select("set_id", "n", "text"), "texts")
-
-    links, roots = None, None
-    for turn in range(TURNS):
-        rooted = members.withColumn("root", F.col("set_id")) if roots is None else \
-            members.join(roots, members.set_id == roots.node, "left") \
-            .select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-        pairs = _centres(rooted, turn)
-        if roots is not None:
-            other = roots.select(F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = pairs.join(other, "b", "left").filter("root != coalesce(root_b, b)")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        left = texts.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("text").alias("text_b"))
-        new = written(
-            pairs.join(left, "a").join(right, "b")
-            .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_similar(percent), "a long, b long"), "links")
-        if new.take(1):
-            links = new if links is None else links.union(new)
-            roots = components(links)
-
-    grouped = known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    if roots is None:
-        grouped = grouped.withColumn("root", F.lit(None).cast("long"))
-    else:
-        grouped = grouped.join(roots, grouped.set_id == roots.node, "left")
-    grouped = written(grouped.filter("copies > 1 OR root IS NOT NULL")
-                      .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root")), "groups")
-    smallest = written(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")), "smallest")
+    sets = written(known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
+    one_each = known.join(sets, ["set_id", "doc_id"]).dropDuplicates(["set_id", "doc_id"])
+    members = written(one_each.select("set_id", F.octet_length("text").alias("bytes"), F.explode("bands").alias("key")), "bands")
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    members = written(members.join(shared, "key"), "members")
+    met = written(members.groupBy("set_id").agg(F.sum("n").alias("met")), "met")
+    members = written(members.drop("n").join(met, "set_id"), "ranked-members")
+    texts = written(known.join(sets, ["set_id", "doc_id"]).join(met, "set_id", "left_semi")
+                    .dropDuplicates(["set_id", "doc_id"]).select("set_id", F.col("n_shingles").alias("n"), "text"), "texts")
+
+    roots = written(components(written(_links_to_centres(members, texts, percent), "links")), "roots")
+    joined = components(written(_links_left(members, roots, texts, percent), "links-left")) \
+        .select(F.col("node").alias("root"), F.col("root").alias("top"))
+    grouped = written(sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                      .withColumn("root", F.coalesce("root", "set_id")).join(joined, "root", "left")
+                      .select("set_id", "doc_id", "copies", F.coalesce("top", "root").alias("root")), "groups")
+    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size")) \
+        .filter("size > 1").drop("size")
     component = written(grouped.join(smallest, "root").select("set_id", "component_id"), "components")
     return signed.select("doc_id", "n_shingles", "set_id").join(component, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
