@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from churnlake.llm import line_frequency, near_dedup, substring_dedup
@@ -57,8 +58,9 @@ def test_passages_of_earlier_documents_go(documents):
     assert cut.columns == documents.columns and cut.count() == len(rows)
 
 
-def test_near_duplicates_match_all_pairs(documents):
-    rows = [(r[0], WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or ""))) for r in _rows()]
+def _groups_by_all_pairs(rows):
+    """(doc_id, size of the shingle set, smallest doc_id of the group) of each row."""
+    rows = [(r[0], WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r[1] or ""))) for r in rows]
     sets = [{tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for _, w in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -66,12 +68,40 @@ def test_near_duplicates_match_all_pairs(documents):
             if a and b and None not in (rows[i][0], rows[j][0]) and 100 * len(a & b) >= 75 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     smallest = {g: min(_key(rows[i][0]) for i in range(len(rows)) if group[i] == g) for g in group}
-    expected = sorted((_key(d), len(s), smallest[g]) for (d, _), s, g in zip(rows, sets, group))
+    return sorted((_key(d), len(s), smallest[g]) for (d, _), s, g in zip(rows, sets, group))
+
+
+def test_near_duplicates_match_all_pairs(documents):
+    expected = _groups_by_all_pairs(_rows())
     got = near_dedup.near_duplicates(documents).collect()
     assert sorted((_key(r.doc_id), r.n_shingles, _key(r.component_id)) for r in got) == expected
     assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
 
 
+@pytest.mark.parametrize("block_rows", [3, 512])
+def test_texts_far_from_the_centre_of_their_group_are_linked(spark, monkeypatch, block_rows):
+    """Each text of a chain is similar to its neighbours only; some rows share a doc_id."""
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
+    random.seed(8)
+    rows, words = [], [f"c{i}" for i in range(200)]
+    for i in range(40):
+        rows.append((i if i % 10 else 5, " ".join(words)))
+        for at in random.sample(range(200), 4 if i % 13 else 9):
+            words[at] = f"n{i}-{at}"
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = _groups_by_all_pairs(rows)
+    assert 1 < len({component for _, _, component in expected}) < 20
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
+
+
+def test_shared_shingles():
+    sets = [set(range(i, 5000 + 700 * i, i + 1)) for i in range(6)] + [set()]
+    owner = np.repeat(np.arange(7), [len(s) for s in sets])
+    value = np.array([v for s in sets for v in s], dtype=np.uint64)
+    assert near_dedup.shared_counts(owner, value, 7)[~np.eye(7, dtype=bool)].tolist() == [
+        len(a & b) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (90, 95), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components(edges).collect()}
