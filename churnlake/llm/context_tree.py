@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from churnlake.llm.tables import written
 from churnlake.llm.words import IS_SPACE, Texts, small_batches, sum_by
 
-DEPTH = 5
+DEPTH = 6
 #: Entries of the tables that every task has; rarer grams and words are joined.
 MAX_GRAMS = 1 << 20
 MAX_WORDS = 1 << 19
