@@ -1,9 +1,10 @@
 """Quality rules from how often lines recur across the documents of a host.
 
 A line stands for its words, with A-Z lower-cased. Navigation, notices and other
-boilerplate recur in many documents of one host; such lines are removed, and a
-document of which too little is left is rejected, as is one that fails the base
-rules on length and repetition.
+boilerplate recur in many documents of one host; such lines are removed from all
+but one of them, and a document of which too little is left is rejected, as is one
+that fails the base rules on length and repetition. The one that keeps its lines
+is there for texts with many near copies, which would otherwise vanish altogether.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from churnlake.llm.tables import written
 from churnlake.llm.words import IS_SPACE, Texts, mix, small_batches, sum_by
 
-MIN_DOCUMENTS = 20
-MAX_SHARE = 0.1
+#: A fixed count: a share of the host would let more copies of a line stay the larger the host is.
+MAX_DOCUMENTS = 6
 MIN_LEFT = 0.3
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -69,13 +70,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "host", *_COUNTS, "content", "lines", "numbers", "sizes"])
 
 
-def line_verdicts(documents: DataFrame, host: str = "source", max_share: float = MAX_SHARE,
-                  min_documents: int = MIN_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def line_verdicts(documents: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS,
+                  min_left: float = MIN_LEFT) -> DataFrame:
     """Counts and verdict for each row of ``documents`` (doc_id, text, and the ``host`` column).
 
-    A line is boilerplate when more than ``max_share`` of its host's documents,
-    and more than ``min_documents``, hold it; exact copies of a text count as one
-    document. A document fails when less than ``min_left`` of its words remain
+    A line is boilerplate when more than ``max_documents`` documents of its host
+    hold it, however large the host is; exact copies of a text count as one
+    document. Of the documents that hold it, the one with the smallest content hash
+    keeps it, with its exact copies. A document fails when less than ``min_left`` of its words remain
     without boilerplate, or by the base rules: fewer than 50 words, or more than
     half of them in three-word windows that recur in the text.
 
@@ -94,16 +96,15 @@ def line_verdicts(documents: DataFrame, host: str = "source", max_share: float =
         .withColumn("row", F.monotonically_increasing_id()), "lines")
 
     held = measured.select("host", "content", F.explode(F.array_distinct("lines")).alias("line"))
-    common = written(held.groupBy("host", "line").count().filter(F.col("count") > min_documents)
+    common = written(held.groupBy("host", "line").count().filter(F.col("count") > max_documents)
                      .select("host", "line"), "common")
-    hosts = measured.groupBy("host").agg(F.countDistinct("content").alias("documents"))
     boilerplate = written(
-        held.join(common, ["host", "line"]).distinct().groupBy("host", "line").count().join(hosts, "host")
-        .filter((F.col("count") > min_documents) & (F.col("count") > max_share * F.col("documents")))
-        .select("host", "line"), "boilerplate")
-    found = measured.select("row", "host", F.explode(F.arrays_zip("lines", "numbers", "sizes")).alias("at")) \
-        .select("row", "host", F.col("at.lines").alias("line"), "at.numbers", "at.sizes") \
-        .join(boilerplate, ["host", "line"]).groupBy("row") \
+        held.join(common, ["host", "line"]).distinct().groupBy("host", "line")
+        .agg(F.count("*").alias("count"), F.min("content").alias("keeper"))
+        .filter(F.col("count") > max_documents).drop("count"), "boilerplate")
+    found = measured.select("row", "host", "content", F.explode(F.arrays_zip("lines", "numbers", "sizes")).alias("at")) \
+        .select("row", "host", "content", F.col("at.lines").alias("line"), "at.numbers", "at.sizes") \
+        .join(boilerplate, ["host", "line"]).filter("content != keeper").groupBy("row") \
         .agg(F.sum("sizes").alias("n_boilerplate"), F.sort_array(F.collect_list("numbers")).alias("boilerplate"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     removed = F.coalesce("n_boilerplate", F.lit(0)).alias("n_boilerplate")

@@ -125,6 +125,23 @@ def test_line_rules(spark):
     assert notice not in clean[0] and 71 not in clean and clean[35] == texts[35]
 
 
+def test_a_rare_line_of_a_large_host_is_boilerplate(spark):
+    """One line is in 2 % of the documents, another in as many as may share one."""
+    own = lambda i: " ".join(f"u{i}-{j}" for j in range(60))
+    rows = [(i, own(i) + "\nAll rights reserved." * (i % 50 == 0) + "\nTo be continued" * (i < 6), "large") for i in range(1000)]
+    got = line_frequency.line_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    found = {r.doc_id: r.boilerplate for r in got if r.boilerplate}
+    assert len(found) == 19 and found.items() <= {i: [1] for i in range(0, 1000, 50)}.items()  # one keeps it
+    assert all(r.kept for r in got)
+
+
+def test_a_text_with_many_near_copies_does_not_vanish(spark):
+    lines = [" ".join(f"l{i}-{j}" for j in range(10)) for i in range(12)]
+    rows = [(i, "\n".join([*lines[:i], f"changed in copy {i}", *lines[i + 1:]]), "h") for i in range(12)]
+    clean = line_frequency.keep_good_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.text for r in clean] == [rows[r.doc_id][1] for r in clean] and len(clean) == 1
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string, source string")
     assert near_dedup.near_duplicates(nothing).count() == 0
