@@ -1,5 +1,8 @@
 """Secrets in texts: wide pattern search, then a random forest that removes false findings.
 
+Candidates are values assigned to a credential's name, keys that begin as those of
+a well-known issuer do, and long runs of key characters with a digit.
+
 Everything is a DataFrame expression or a Spark ML model, so texts never leave the JVM.
 """
 
@@ -15,22 +18,33 @@ from pyspark.sql import functions as F
 from churnlake.llm.tables import written
 
 MASK = "[secret]"
-_LETTER = "A-Za-z0-9+/=_.~-"
-#: 16 or more characters of keys and tokens, with a digit among them.
-VALUE = rf"(?<![{_LETTER}])(?=[A-Za-z+/=_.~-]*+[0-9])[{_LETTER}]{{16,}}"
 #: Words that make up names, paths and placeholders rather than random values.
 DICTIONARY = ["access", "account", "admin", "api", "app", "article", "assets", "backup", "build", "category", "client",
               "com", "config", "content", "data", "date", "default", "demo", "download", "example", "file", "folder",
               "html", "http", "image", "img", "index", "item", "key", "line", "list", "login", "main", "name", "net",
               "number", "order", "org", "page", "password", "photo", "post", "product", "profile", "project", "release",
               "report", "sample", "secret", "service", "session", "static", "table", "test", "text", "token", "user",
-              "value", "version", "www"]
-SECRET_WORDS = "token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|auth|credential|bearer"
+              "value", "version", "www",
+              "change", "enter", "environ", "false", "forgot", "getenv", "here", "invalid", "must", "none", "null", "optional",
+              "placeholder", "process", "required", "reset", "string", "true", "undefined", "valid", "your"]
+SECRET_WORDS = r"token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|auth(?!ors?\b)|credential|bearer"
 OTHER_WORDS = "sha-?[0-9]*|md5|checksum|digest|commit|revision|etag|uuid|guid|hash|isbn|order|version|image|file|url|href"
 #: How keys of well-known issuers begin.
 ISSUERS = ["AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "github_pat_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "rk_live_",
            "npm_", "SG.", "eyJ"]
-FEATURES = ["issuer", "length", "transitions", "coverage", "path", "secret_words", "other_words", "assigned", "digits", "variety", "hex"]
+_LETTER = r"\w+/.~-"
+#: A credential's name and the sign that assigns its value.
+_NAMED = rf"(?<![{_LETTER}])[{_LETTER}]{{0,200}}?(?i:{SECRET_WORDS})\w{{0,20}}" \
+    r"""["'`]?\s{0,3}(?:=>|:=|[=:])\s{0,3}(?:(?i:bearer|basic|token) +)?+"""
+#: Any value of 6 or more characters, up to its closing quote if it has one.
+_ASSIGNED = "|".join(rf"(?<={q})(?:\\.|[^{q}\\\r\n]){{6,200}}+(?={q})" for q in "\"'`") + r"""|[^\s"'`<>&,;]{6,}"""
+_ISSUED = rf"(?<![A-Za-z0-9])(?:{'|'.join(ISSUERS).replace('.', '[.]')})[A-Za-z0-9_.-]{{10,}}"
+#: 16 or more characters of keys and tokens, with a digit among them; "=" only pads the end.
+_RANDOM = rf"""(?<![{_LETTER}])(?=[A-Za-z_+/.~-]*+[0-9])[{_LETTER}]{{16,}}+(?:==?(?![^\s"'`,;&)<>\]}}]))?+"""
+#: Group 1 is what comes before an assigned value, group 2 or 3 the candidate.
+CANDIDATE = rf"""({_NAMED}["'`]?)({_ASSIGNED})|({_ISSUED}|{_RANDOM})"""
+FEATURES = ["issuer", "length", "transitions", "coverage", "path", "secret_words", "other_words", "assigned", "digits", "variety", "hex",
+            "symbols"]
 MAX_LABELLED = 20_000
 
 
@@ -52,6 +66,7 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(40.0)),
         "hex": found(value, "^[0-9a-fA-F]+$"),
+        "symbols": F.regexp_count(value, F.lit(r"[^\w/.~-]")) / length,
     }
 
 
@@ -74,7 +89,15 @@ def made_up_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
                       pick([": ", " ", "=", " = \""], 5))
     prose = F.concat(word(2), F.lit(" "), word(3), F.lit(" "))
     issued = F.concat(pick(ISSUERS, 6), F.substr(F.when(F.col("id") % 2 == 0, F.upper(mixed)).otherwise(mixed), F.lit(1), length))
+    named = F.concat(word(2), F.lit("_"), pick(["token", "secret", "password", "api_key", "PASSWORD", "access_key"], 4),
+                     pick([" = \"", "=", ": ", ":\"", " = '"], 5))
+    short = F.substr(mixed, F.lit(1), (F.lit(6) + F.pmod(F.xxhash64("id", F.lit(12)), F.lit(10))).cast("int"))
+    chosen = F.concat(F.initcap(F.translate(F.concat(word(6), word(7)), "aeo", "430")), F.substring(number, 1, 3), pick(["", "!", "#", "$"], 13))
+    letters = F.translate(F.upper(F.substr(mixed, F.lit(1), F.lit(16))), "0123456789", "QZXJKVWPGB")
     kinds = [
+        (1, named, short), (1, named, chosen), (1, prose, F.concat(pick(["AKIA", "ASIA"], 6), letters)),
+        (0, named, F.concat(word(6), pick(["_", ".", "-", ""], 13), word(7))),
+        (0, named, F.concat(pick(["required", "optional", "string", "undefined", "process.environ.", "getenv(", "${", "your-"], 6), word(7))),
         (1, prose, issued), (1, names, issued), (0, prose, F.concat(pick(ISSUERS, 6), F.lit("example"), word(4), number)),
         (1, names, F.substring(F.sha1(hashed(0)), 1, 40)), (1, names, F.substr(mixed, F.lit(1), length)),
         (1, names, F.concat(pick(["key", "pat", "live", "prod"], 6), F.lit("_"), F.substr(mixed, F.lit(1), length))),
@@ -109,11 +132,16 @@ def scan(documents: DataFrame, model: PipelineModel | None = None) -> DataFrame:
     rows are each reported. Without ``model`` one is trained on invented findings.
     """
     model = model or train_filter(made_up_findings(documents.sparkSession))
-    snippets = F.regexp_extract_all("text", F.lit(rf"(?s).{{0,40}}?{VALUE}"), F.lit(0))
-    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter(F.col("text").rlike(VALUE)) \
-        .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(snippets).alias("nth", "snippet")) \
-        .withColumn("value", F.regexp_extract("snippet", rf"{VALUE}$", 0)) \
-        .withColumn("before", F.substr("snippet", F.lit(1), F.length("snippet") - F.length("value")))
+    # Marks around each candidate cut the text into what is between them and, at odd places, the candidates.
+    marked = F.regexp_replace(F.translate("text", "\x01\x02", "\n\n"), CANDIDATE, "$1\x01$2$3\x02")
+    last = lambda text: F.substring(text, -40, 40)
+    pairs = lambda parts: F.transform(F.sequence(F.lit(1), F.size(parts) - 2, F.lit(2)), lambda i: F.struct(
+        F.when(i > 1, last(F.concat(last(F.get(parts, i - 2)), last(F.get(parts, i - 1))))).otherwise(last(F.get(parts, i - 1))).alias("before"),
+        F.get(parts, i).alias("value")))
+    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter(F.col("text").rlike(CANDIDATE)) \
+        .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.flatten(
+            F.transform(F.array(F.split(marked, "[\x01\x02]")), pairs))).alias("nth", "found")) \
+        .select("doc_id", "text_key", "nth", "found.*")
     features = _features(F.col("value"), F.col("before"))
     return model.transform(found.select("*", *(c.alias(n) for n, c in features.items()))).select(
         "doc_id", "text_key", "nth", "before", "value", vector_to_array("probability")[1].alias("probability"),
@@ -125,7 +153,8 @@ def mask_secrets(documents: DataFrame, model: PipelineModel | None = None) -> Da
     secrets = written(scan(documents, model).filter("is_secret").groupBy(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("value").alias("_secrets")), "secrets")
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    whole = lambda value: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
+    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.regexp_replace(text, whole(value), F.lit(MASK)))
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked).alias("text")
     return documents.join(secrets, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left") \
         .select(*(text if c == "text" else c for c in documents.columns))
