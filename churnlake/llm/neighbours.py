@@ -3,7 +3,7 @@
 Each curve orders all vectors by the Hilbert position of a random projection of
 their direction, shifted by a random offset, and is cut into ``RANGES`` ranges of
 equal size. A query is compared with the vectors in its own range and the nearest
-ones on both sides; what the curves find is merged and ranked by exact scores.
+ones on both sides that hold any, further out where these have too few; what the curves find is merged and ranked by exact scores.
 Vectors that are near in space are near on most curves, and the offsets keep any
 one border from separating them on all.
 """
@@ -11,6 +11,7 @@ one border from separating them on all.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,6 +107,21 @@ def _nearest(k: int):
     return rank
 
 
+def _in_reach(sizes: dict[int, int], k: int) -> dict[int, list[int]]:
+    """The ranges that queries of each range are compared with, from the number of vectors in each.
+
+    Empty ranges don't count. There are ``REACH`` on both sides, or as many as it
+    takes to hold k vectors besides the query.
+    """
+    held, out = sorted(sizes), {}
+    for i, at in enumerate(held):
+        reach = REACH
+        while sum(sizes[r] for r in held[max(0, i - reach):i + reach + 1]) <= k and reach < len(held):
+            reach += 1
+        out[at] = held[max(0, i - reach):i + reach + 1]
+    return out
+
+
 def nearest_neighbours(embeddings: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
     """The k nearest vectors found for each query, by largest inner product.
 
@@ -133,20 +149,24 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 20, every: int = 20) -> D
     ranged = placed.join(F.broadcast(bounds), "curve").withColumn(
         "range", F.size(F.filter("bounds", lambda b: b < F.col("key")))).drop("bounds", "key")
 
-    counts = {(r["curve"], r["range"]): (r["n"], r["asking"]) for r in ranged.groupBy("curve", "range").agg(
-        F.count("*").alias("n"), F.sum(F.col("is_query").cast("int")).alias("asking")).collect()}
-    blocks = [(curve, at, math.ceil(n / BLOCK), math.ceil(sum(
-        counts.get((curve, at + j), (0, 0))[1] for j in range(-REACH, REACH + 1)) / BLOCK))
-        for (curve, at), (n, _) in counts.items()]
-    blocks = F.broadcast(placed.sparkSession.createDataFrame(
-        blocks, "curve int, range int, n_blocks int, n_asking int"))
+    sizes, asking = {}, Counter()
+    counts = ranged.groupBy("curve", "range").agg(
+        F.count("*").alias("n"), F.count_distinct("vec_id").alias("vectors"), F.sum(F.col("is_query").cast("int")).alias("asking")).collect()
+    for r in counts:
+        sizes.setdefault(r["curve"], {})[r["range"]] = r["vectors"]
+    reached = {(curve, at): near for curve, held in sizes.items() for at, near in _in_reach(held, k).items()}
+    for r in counts:
+        asking.update({(r["curve"], near): r["asking"] for near in reached[r["curve"], r["range"]]})
+    table = lambda rows, schema: F.broadcast(placed.sparkSession.createDataFrame(rows, schema))
+    blocks = table([(r["curve"], r["range"], math.ceil(r["n"] / BLOCK), math.ceil(asking[r["curve"], r["range"]] / BLOCK)) for r in counts],
+                   "curve int, range int, n_blocks int, n_asking int")
+    reached = table([(*at, near) for at, near in reached.items()], "curve int, range int, near array<int>")
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every_one = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     candidates = ranged.join(blocks, ["curve", "range"]).filter("n_asking > 0").select(
         "curve", "range", deal("n_blocks").alias("block"), every_one("n_asking").alias("asking"),
         F.lit(False).alias("asks"), "vec_id", "vector")
-    queries = ranged.filter("is_query").withColumn(
-        "range", F.explode(F.sequence(F.col("range") - REACH, F.col("range") + REACH))) \
+    queries = ranged.filter("is_query").join(reached, ["curve", "range"]).withColumn("range", F.explode("near")) \
         .join(blocks, ["curve", "range"]).select(
             "curve", "range", every_one("n_blocks").alias("block"), deal("n_asking").alias("asking"),
             F.lit(True).alias("asks"), "vec_id", "vector")
