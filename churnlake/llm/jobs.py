@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import byte_bpe, context_tree, line_frequency, near_dedup, neighbours, packing, secret_scan
-from churnlake.llm import substring_dedup, token_counts, warc
+from churnlake.llm import byte_bpe, context_tree, fill_in_middle, line_frequency, near_dedup, neighbours, packing
+from churnlake.llm import secret_scan, substring_dedup, token_counts, warc
 from churnlake.llm.tables import read_table
 from churnlake.llm.vocabularies import vocabulary_path
 
@@ -68,3 +68,8 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of every document."""
     return context_tree.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def filled_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored."""
+    return fill_in_middle.digests(read_table(spark, tables_dir, "documents"))
