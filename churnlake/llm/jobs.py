@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables: ``(spark, tables_dir) -> DataFrame``.
 
 The folder holds ``documents`` (doc_id, text, source), ``pages`` (page_id, url,
-html) and ``embeddings`` (vec_id, embedding). Vocabularies come from the folder
+html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). Vocabularies come from the folder
 that TOKENIZER_DIR names.
 """
 
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm import byte_bpe, context_tree, fill_in_middle, line_frequency, near_dedup, neighbours, packing
-from churnlake.llm import secret_scan, substring_dedup, token_counts, warc
+from churnlake.llm import byte_bpe, context_tree, fill_in_middle, lexical_search, line_frequency, near_dedup, neighbours
+from churnlake.llm import packing, personal_data, secret_scan, substring_dedup, token_counts, warc
 from churnlake.llm.tables import read_table
 from churnlake.llm.vocabularies import vocabulary_path
 
@@ -73,3 +73,18 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filled_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored."""
     return fill_in_middle.digests(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for every item of the ``benchmark`` table."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: what patterns find as counts and a digest, and the places of all that was found."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    by_pattern = F.filter("spans", lambda s: s.by_pattern)
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(by_pattern, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
