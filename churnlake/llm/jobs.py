@@ -7,7 +7,7 @@ that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.llm import byte_bpe, context_tree, fill_in_middle, lexical_search, line_frequency, near_dedup, neighbours
@@ -83,8 +83,13 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: what patterns find as counts and a digest, and the places of all that was found."""
     found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
-    by_pattern = F.filter("spans", lambda s: s.by_pattern)
-    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(by_pattern, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-              for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(places(by_pattern), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(places(by_pattern), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))

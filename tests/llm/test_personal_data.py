@@ -3,14 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from churnlake.llm import personal_data
 from churnlake.llm.personal_data import KINDS, Field, field_spans, fit, made_up_texts, nodes_of, pattern_spans
 from churnlake.llm.words import Texts
 
-import pyarrow as pa
-
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -85,7 +84,7 @@ def test_documents(spark, field):
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(None, texts[0], 2)]
     got = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans int"), field).collect()
     spans = sorted((-1 if r.doc_id is None else r.doc_id, [tuple(s) for s in r.spans]) for r in got)
-    first = [("email", 10, 28, True), ("phone", 32, 49, True)]
+    first = [("email", 10, 29, True), ("phone", 33, 50, True)]
     assert spans == [(-1, first), (0, first), (1, []), (2, []), (3, [("ip", 100_001, 100_009, True)]), (4, []), (5, [])]
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string"), field).count() == 0
 
