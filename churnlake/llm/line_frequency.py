@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.tables import written
+from churnlake.llm.tables import with_changes, with_text, written
 from churnlake.llm.words import IS_SPACE, Texts, mix, small_batches, sum_by
 
 #: A fixed count: a share of the host would let more copies of a line stay the larger the host is.
@@ -114,11 +114,15 @@ def line_verdicts(documents: DataFrame, host: str = "source", max_documents: int
 
 
 def keep_good_lines(documents: DataFrame, host: str = "source") -> DataFrame:
-    """``documents`` without rejected rows and without boilerplate lines, columns unchanged."""
+    """``documents`` without rejected rows and without boilerplate lines, columns unchanged.
+
+    NULL and empty texts are rejected, rows that repeat stay or go together, and a
+    NULL doc_id counts as a value. Columns may have any name.
+    """
     changes = written(line_verdicts(documents, host).filter("NOT kept OR boilerplate IS NOT NULL")
-                      .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                              F.col("kept").alias("_kept"), F.col("boilerplate").alias("_lines")).distinct(), "changes")
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    return documents.join(changes, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left") \
-        .filter("coalesce(_kept, true)").select(*(text.alias("text") if c == "text" else c for c in documents.columns))
+                      .select("doc_id", "text_key", "kept", "boilerplate").distinct(), "changes")
+    text, change = F.col("row")["text"], F.col("change")
+    lines = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(change["boilerplate"], i))
+    rows = with_changes(documents, changes, 40 + 4 * F.coalesce(F.size("boilerplate"), F.lit(0))) \
+        .filter(F.coalesce(change["kept"], F.lit(True)))
+    return with_text(rows, F.when(change["boilerplate"].isNull(), text).otherwise(F.array_join(lines, "\n")), documents.columns)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlake.llm.components import components
-from churnlake.llm.tables import written
+from churnlake.llm.tables import sent_whole, written
 from churnlake.llm.words import Texts, mix, small_batches
 
 SHINGLE = 5
@@ -250,8 +250,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, percent: int = 75) -> DataFrame:
     """``documents`` without all but one document of each near-duplicate group, columns unchanged.
 
-    The document with the smallest doc_id stays. Of rows that repeat a doc_id
-    every one stays or goes with it.
+    The document with the smallest doc_id stays. Rows that share a doc_id count as
+    one document: they stay or go together. Rows without a doc_id, and texts that are
+    NULL or without words, always stay.
     """
     dropped = written(near_duplicates(documents, percent).filter("NOT kept").select("doc_id").distinct(), "dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(sent_whole(dropped, 32), "doc_id", "left_anti").select(documents.columns)

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.llm.tables import written
+from churnlake.llm.tables import with_changes, with_text, written
 
 MASK = "[secret]"
 #: Words that make up names, paths and placeholders rather than random values.
@@ -36,8 +36,8 @@ _LETTER = r"\w+/.~-"
 #: A credential's name and the sign that assigns its value.
 _NAMED = rf"(?<![{_LETTER}])[{_LETTER}]{{0,200}}?(?i:{SECRET_WORDS})\w{{0,20}}" \
     r"""["'`]?\s{0,3}(?:=>|:=|[=:])\s{0,3}(?:(?i:bearer|basic|token) +)?+"""
-#: Any value of 6 or more characters, up to its closing quote if it has one.
-_ASSIGNED = "|".join(rf"(?<={q})(?:\\.|[^{q}\\\r\n]){{6,200}}+(?={q})" for q in "\"'`") + r"""|[^\s"'`<>&,;]{6,}"""
+#: Any value of 6 or more characters, up to its closing quote if it has one. More than 1000 escapes would fill the stack.
+_ASSIGNED = "|".join(rf"(?<={q})(?=(?:\\.|[^{q}\\\r\n]){{6}})[^{q}\\\r\n]*+(?:\\.[^{q}\\\r\n]*+){{0,1000}}+(?={q})" for q in "\"'`") + r"""|[^\s"'`<>&,;]{6,}"""
 _ISSUED = rf"(?<![A-Za-z0-9])(?:{'|'.join(ISSUERS).replace('.', '[.]')})[A-Za-z0-9_.-]{{10,}}"
 #: 16 or more characters of keys and tokens, with a digit among them; "=" only pads the end.
 _RANDOM = rf"""(?<![{_LETTER}])(?=[A-Za-z_+/.~-]*+[0-9])[{_LETTER}]{{16,}}+(?:==?(?![^\s"'`,;&)<>\]}}]))?+"""
@@ -149,12 +149,16 @@ def scan(documents: DataFrame, model: PipelineModel | None = None) -> DataFrame:
 
 
 def mask_secrets(documents: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """``documents`` with every secret in ``text`` replaced by ``MASK``, rows and other columns unchanged."""
-    secrets = written(scan(documents, model).filter("is_secret").groupBy(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.collect_set("value").alias("_secrets")), "secrets")
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
+    """``documents`` with every secret in ``text`` replaced by ``MASK``, rows and other columns unchanged.
+
+    NULL and empty texts stay as they are, and rows that repeat are masked alike.
+    Columns may have any name.
+    """
+    secrets = written(scan(documents, model).filter("is_secret").groupBy("doc_id", "text_key")
+                      .agg(F.collect_set("value").alias("values")), "secrets")
+    text, values = F.col("row")["text"], F.col("change")["values"]
+    longest_first = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
     whole = lambda value: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![A-Za-z0-9])"))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, value: F.regexp_replace(text, whole(value), F.lit(MASK)))
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked).alias("text")
-    return documents.join(secrets, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left") \
-        .select(*(text if c == "text" else c for c in documents.columns))
+    masked = F.aggregate(longest_first, text, lambda text, value: F.regexp_replace(text, whole(value), F.lit(MASK)))
+    rows = with_changes(documents, secrets, 40 + F.length(F.array_join("values", "")))
+    return with_text(rows, F.when(values.isNull(), text).otherwise(masked), documents.columns)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.llm.tables import written
+from churnlake.llm.tables import sent_whole, written
 from churnlake.llm.words import Texts, mix, small_batches
 
 EDGE = 13
@@ -216,8 +216,12 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with repeated passages cut out of ``text``, rows and other columns unchanged."""
-    passages = repeated_passages(documents)
+    """``documents`` with repeated passages cut out of ``text``, rows and other columns unchanged.
+
+    Odd rows count as in ``without_repeats``, and a NULL text comes back empty.
+    Columns may have any name.
+    """
+    passages = sent_whole(repeated_passages(documents), 40 + 16 * F.size("spans"))
     keyed = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long"),
                              F.col("text").cast("string"))
     names = [f.name for f in documents.schema]
