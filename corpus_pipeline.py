@@ -15,7 +15,7 @@ from churnlake.llm.near_dedup import keep_one_of_each
 from churnlake.llm.packing import pack
 from churnlake.llm.secret_scan import mask_secrets
 from churnlake.llm.substring_dedup import cut_repeats
-from churnlake.llm.tables import read_table, written
+from churnlake.llm.tables import intermediate_tables, new_folder, read_table
 from churnlake.llm.vocabularies import vocabulary_path
 
 
@@ -54,8 +54,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``sf_dir``."""
+    """All stages over the ``documents`` table in ``sf_dir``; what a stage stored on its way is deleted after it."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_folder(spark, name.replace(" ", "-"))
+        with intermediate_tables(spark):
+            stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
