@@ -15,13 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators import approx, changes as ch, compare, quality
-from churnlake.plans import gold, insights, silver
+from churnlake.operators import approx, changes as ch, compare, movements, quality
+from churnlake.plans import catalog, gold, insights, silver, star
 from churnlake.plans import refresh
 from churnlake.schema import SILVER_FIELDS
 from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.landing import append_history, read_history
-from churnlake.sources.tables import write_replace
+from churnlake.sources.tables import PART_COLUMN, database, replace_parquet, scan_table, write_database
 
 EXTRACT = "subscriber_extract"
 STAGING = "subscriber_staging"
@@ -225,21 +225,35 @@ def bronze_history_append(spark, tables_dir):
     return read_history(spark, path)
 
 
-def silver_database_export(spark, tables_dir, jdbc_url: str | None = None):
-    """Replace a database table with the staging build twice and read it back.
+def silver_database_export(spark, tables_dir, jdbc: dict | None = None):
+    """Replace a database table with the staging build twice and read it back in parallel.
 
-    Without ``jdbc_url`` the database is an in-memory Derby database inside this
-    Spark process (a local stand-in for a real relational database).
+    ``jdbc`` comes from :func:`~churnlake.sources.tables.database`. Without it the
+    database is an in-memory Derby database inside this Spark process (a local
+    stand-in for a real relational database).
     """
-    url = jdbc_url or f"jdbc:derby:memory:churnlake_{uuid.uuid4().hex};create=true"
-    jdbc = {"url": url, "properties": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}}
+    jdbc = jdbc or database(f"jdbc:derby:memory:churnlake_{uuid.uuid4().hex};create=true",
+                            "org.apache.derby.jdbc.EmbeddedDriver")
     extract = _extract(spark, tables_dir)
     for _ in range(2):
-        write_replace(silver.build_silver(extract, RUN_TS), "CUSTOMERS_STAGING", jdbc=jdbc, batch_size=1000)
-    back = spark.read.jdbc(url, "CUSTOMERS_STAGING", properties=jdbc["properties"])
+        write_database(silver.build_silver(extract, RUN_TS), "CUSTOMERS_STAGING", jdbc, key="customer_id")
+    back = scan_table(spark, "CUSTOMERS_STAGING", jdbc, part_column=PART_COLUMN)
     return back.select(*[F.col(n.upper()).cast(t).alias(n) for n, t, _ in SILVER_FIELDS])
 
 
+def publish_gold_catalog(spark, tables_dir):
+    """Publish gold from the staging table, then replace that table with a fresh build.
+
+    Read back by name afterwards, the tables still count the old rows and the view the new ones.
+    """
+    folder, name = _scratch(spark, "gold_catalog"), f"gold_{uuid.uuid4().hex}"
+    stored = f"{folder}/silver"
+    replace_parquet(_staging(spark, tables_dir), stored)
+    catalog.publish_gold(spark, stored, f"{folder}/gold", name, RUN_TS)
+    replace_parquet(silver.build_silver(_extract(spark, tables_dir), RUN_TS), stored)
+    return catalog.published_objects(spark, name)
+
+
 # --- The change feed ---------------------------------------------------------------
 
 def dedup_change_feed(spark, tables_dir):
@@ -270,6 +284,20 @@ def daily_change_counts(spark, tables_dir):
     return ch.daily_change_counts(_changes(spark, tables_dir))
 
 
+def monthly_revenue_movements(spark, tables_dir):
+    return movements.monthly_revenue_movements(_staging(spark, tables_dir), _changes(spark, tables_dir))
+
+
+# --- The dimensional model -----------------------------------------------------------
+
+def build_star_schema(spark, tables_dir):
+    """Load the previous staging table, then a fresh build, into an empty model; returns the fact table."""
+    folder = _scratch(spark, "star")
+    star.load(_staging(spark, tables_dir), 1, folder)
+    star.load(silver.build_silver(_extract(spark, tables_dir), RUN_TS), 2, folder)
+    return star.read_facts(spark, folder)
+
+
 # --- Comparing staging versions ------------------------------------------------------
 
 def silver_run_diff(spark, tables_dir):

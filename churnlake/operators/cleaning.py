@@ -118,7 +118,7 @@ def standardize_subscribers(df: DataFrame) -> DataFrame:
     """Raw subscriber text columns -> typed, recoded and derived staging columns.
 
     Runs every row rule of the staging build except the final repair: missing
-    tokens to NULL (but in the key, which stays as delivered), numbers parsed
+    tokens to NULL (but in the key, which the staging build treats first), numbers parsed
     (bad text is 0, tenure truncated), flags and the churn label recoded, gender title-cased, service categories collapsed,
     then ``avg_monthly_revenue`` and ``customer_segment`` derived from the
     unrepaired tenure and charges. Other columns of ``df`` pass through.

@@ -9,7 +9,8 @@ Layout under ``warehouse``::
 
     bronze/                      landed extract (Parquet)
     silver/                      staging table
-    gold/<model>/                churn_summary, revenue_analysis, service_churn_correlation
+    gold/<model>/                churn_summary, revenue_analysis, service_churn_correlation,
+                                 published by name beside the view executive_summary
     reports/<name>/              manifest, bronze_profile, silver_validation, gold_report, insights_report
 """
 
@@ -24,15 +25,13 @@ from pyspark.sql import functions as F
 
 from churnlake.operators.quality import profile_table, require_columns
 from churnlake.plans import gold
+from churnlake.plans.catalog import DATABASE, SUMMARY_VIEW, publish_gold, read_gold
 from churnlake.plans.insights import gold_report, insights_report
 from churnlake.plans.silver import build_silver, check_constraints, enforce_constraints, silver_validation
 from churnlake.sources import files as fsu
 from churnlake.sources.landing import land_bronze, source_manifest
 from churnlake.sources.reports import write_report
-from churnlake.sources.tables import publish_view, replace_parquet, swap_in
-
-TABLE_MODELS = ("churn_summary", "revenue_analysis", "service_churn_correlation")
-SUMMARY_VIEW = "executive_summary"
+from churnlake.sources.tables import swap_in
 
 
 class LayerCheckFailed(RuntimeError):
@@ -93,8 +92,11 @@ def build_and_check_silver(spark: SparkSession, bronze: DataFrame, silver_path:
 
 
 def refresh_layers(spark: SparkSession, landing_dir: str, warehouse: str, run_ts=None,
-                   strict: frozenset[str] | set[str] = frozenset()) -> RefreshResult:
-    """Rebuild every layer from the delivered files; a rerun replaces every layer."""
+                   strict: frozenset[str] | set[str] = frozenset(), database: str = DATABASE) -> RefreshResult:
+    """Rebuild every layer from the delivered files; a rerun replaces every layer.
+
+    The gold models are published in the catalog database ``database``.
+    """
     def p(*parts: str) -> str:
         return os.path.join(warehouse, *parts)
 
@@ -109,15 +111,10 @@ def refresh_layers(spark: SparkSession, landing_dir: str, warehouse: str, run_ts
     validation = write_report(silver_validation(silver), p("reports", "silver_validation"))
     counts["silver"] = ("table", validation.first()["total_records"])
 
-    models = {}
-    for name, fn in (("churn_summary", gold.churn_summary), ("revenue_analysis", gold.revenue_analysis)):
-        models[name] = replace_parquet(fn(silver, run_ts), p("gold", name))
-    models["service_churn_correlation"] = replace_parquet(gold.service_churn_correlation(silver),
-                                                          p("gold", "service_churn_correlation"))
-    models[SUMMARY_VIEW] = publish_view(SUMMARY_VIEW, gold.executive_summary(spark.read.parquet(p("silver")), run_ts))
-    for name in TABLE_MODELS:
-        counts[name] = ("table", models[name].count())
-    counts[SUMMARY_VIEW] = ("view", models[SUMMARY_VIEW].count())
+    names = publish_gold(spark, p("silver"), p("gold"), database, run_ts)
+    models = {name: read_gold(spark, name, database) for name in names}
+    for name, model in models.items():
+        counts[name] = ("view" if name == SUMMARY_VIEW else "table", model.count())
 
     assert_layers(validate_layers(bronze, silver, models[SUMMARY_VIEW]))
 

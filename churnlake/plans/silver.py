@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnlake.functions.rounding import percent
 from churnlake.operators.cleaning import (
-    apply_table_schema, repair_subscribers, stamp_batch, standardize_subscribers,
+    apply_table_schema, null_missing_tokens, repair_subscribers, stamp_batch, standardize_subscribers,
 )
 from churnlake.operators.dedup import duplicate_rows, keep_first
 from churnlake.operators.quality import invalid_counts, value_distribution
@@ -27,10 +27,10 @@ FILE_ORDER = (SOURCE_FILE, LINE_NUMBER)
 def first_rows_standardized(bronze: DataFrame, key: str = RAW_KEY, order_by=FILE_ORDER) -> DataFrame:
     """Row rules applied, then the first row per key in file order, before the repair.
 
-    Keys compare exactly, and NULL keys count as one key. Output columns are
+    A key that reads as a missing value is NULL. Keys compare exactly, and NULL keys count as one key. Output columns are
     the staging columns (without the timestamp) plus the ``order_by`` columns.
     """
-    cleaned = standardize_subscribers(bronze)
+    cleaned = standardize_subscribers(null_missing_tokens(bronze, [key]))
     return keep_first(cleaned, ["customer_id"], list(order_by))
 
 

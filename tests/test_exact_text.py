@@ -17,12 +17,12 @@ def _extract(spark, keys):
     return spark.createDataFrame(rows, f"{schema}, {SOURCE_FILE} string, {LINE_NUMBER} bigint")
 
 
-def test_a_key_that_reads_as_missing_is_still_a_key(spark):
+def test_a_key_that_reads_as_missing_is_missing_in_staging(spark):
     extract = _extract(spark, ["NA", "NA", None, "0001-ABCDE"])
-    assert {r.customer_id for r in build_silver(extract).collect()} == {"NA", None, "0001-ABCDE"}
+    assert sorted(repr(r.customer_id) for r in build_silver(extract).collect()) == ["'0001-ABCDE'", "None"]
     assert [(r.customer_id, r.row_count) for r in duplicate_key_report(extract).collect()] == [("NA", 2)]
     audit = transform_audit(extract).first()
-    assert (audit.final_rows, audit.duplicate_rows) == (3, 1)
+    assert (audit.final_rows, audit.duplicate_rows) == (2, 1)  # duplicates count by the key as delivered
 
 
 def test_a_closing_line_break_makes_text_malformed(spark):
