@@ -5,10 +5,8 @@ stream), so ``received_at`` serves as the event-time column for state cleanup:
 
 * deduplication keeps a change_id only while a copy can still arrive
   (``dropDuplicatesWithinWatermark`` with the redelivery window as delay);
-* day windows on ``changed_at`` are counted in a small per-batch state and close
-  once arrivals pass the window end + 2 days (the lateness rule);
-* day-window counts keep their state per batch in an
-  :class:`~churnlake.streaming.state.EpochStore`, so restarts apply each batch once;
+* changes are counted per day in watermarked windows; a day closes when no message
+  can count for it any more, and days still open at the end are read from the state;
 * merges into the staging table rewrite only the touched key buckets and apply
   only changes newer than each customer's stored position.
 """
@@ -23,11 +21,12 @@ from churnlake.plans.changefeed import DEFAULT_BUCKETS, init_table, merge_batch,
 from churnlake.sources import files as fsu
 from churnlake.schema import CHANGE_ID, CHANGE_OP, CHANGED_AT, RAW_KEY, RECEIVED_AT
 from churnlake.streaming.landing import MAX_FILE_AGE
-from churnlake.streaming.state import EpochStore
 
 REDELIVERY_WINDOW = "2 days"
-DAY_MICROS = 24 * 3600 * 1_000_000
-LATENESS_MICROS = 2 * DAY_MICROS
+#: A message counts for its day until this long after the day began.
+DAY_AND_LATENESS = "3 days"
+#: Just above that, as watermarks are whole milliseconds.
+STATE_KEPT = "3 days 1 minute"
 
 
 def change_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -72,106 +71,64 @@ def quarantine_split(changes: DataFrame, max_delay: str = "48 hours") -> tuple[D
     return tagged.where(F.col("reason").isNotNull()), tagged.where(F.col("reason").isNull()).drop("reason")
 
 
-def write_quarantine(changes: DataFrame, quarantine_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    quarantined, _ = quarantine_split(changes)
-    return _start(quarantined.writeStream.format("parquet").outputMode("append"),
-                  checkpoint, available_now).start(quarantine_path)
+def write_quarantine(changes: DataFrame, quarantine_path: str, passing_path: str, checkpoint: str,
+                     available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Append quarantined changes to one table and the rest to another, from which the merge reads on."""
+    def write(rows: DataFrame, path: str, name: str) -> StreamingQuery:
+        return _start(rows.writeStream.format("parquet").outputMode("append"), f"{checkpoint}/{name}", available_now).start(path)
 
+    quarantined, passing = quarantine_split(changes)
+    return write(quarantined, quarantine_path, "quarantined"), write(passing, passing_path, "passing")
 
-def _counted(changes: DataFrame, keys, lateness_micros: int = LATENESS_MICROS) -> DataFrame:
-    """Counts per (window_start, *keys) of a batch of deduplicated changes, plus the
-    batch's latest arrival time in every row."""
-    usable = changes.where(F.col(CHANGED_AT).isNotNull())
-    start = F.date_trunc("day", F.col(CHANGED_AT)).cast("timestamp_ntz")
-    tagged = usable.withColumn("window_start", start)
-    deadline = F.timestamp_add("MICROSECOND", F.lit(lateness_micros + DAY_MICROS), F.col("window_start"))
-    return tagged.where(F.col(RECEIVED_AT) <= deadline).groupBy("window_start", *keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias("changes"))
 
+def count_days_stream(changes: DataFrame, keys: list[str], path: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Count changes per day of change and ``keys``, appending each day to ``path`` once it is closed.
 
-def close_windows(open_counts: DataFrame, closed: DataFrame, batch_counts: DataFrame, keys,
-                  arrived_until, lateness_micros: int = LATENESS_MICROS, close_all: bool = False
-                  ) -> tuple[DataFrame, DataFrame]:
-    """Fold a batch's counts into the open day windows and move the days that can no
-    longer change (arrivals passed window end + lateness) to the closed table."""
-    merged = open_counts.unionByName(batch_counts).groupBy("window_start", *keys).agg(
-        F.sum("changes").cast("bigint").alias("changes"))
-    deadline = F.timestamp_add("MICROSECOND", F.lit(lateness_micros + DAY_MICROS), F.col("window_start"))
-    done = F.lit(True) if close_all else (F.lit(arrived_until).cast("timestamp_ntz") > deadline)
-    return merged.where(~done), closed.unionByName(merged.where(done))
-
-
-def windowed_counts_stream(spark: SparkSession, changes: DataFrame, keys, state_root: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Count deduplicated changes per day of change and ``keys`` as they stream in.
-
-    A message counts only if received by its day's end + 2 days. Open days are
-    kept in a small per-batch state (at most the last three days); a day moves to
-    the closed table once arrivals pass its deadline, so each day is emitted once.
+    A message counts only if received by its day's end + 2 days. Open days and the
+    ids seen lie in Spark's own state, which forgets them when no message can count
+    any more. A change dated ahead of its arrival can't close other days: time moves
+    on by the earlier of the two.
     """
-    store = EpochStore(spark, state_root)
-    empty = spark.createDataFrame([], "window_start timestamp_ntz, " + ", ".join(
-        f"{k} string" for k in keys) + ", changes bigint")
-
-    def fold(batch: DataFrame, epoch: int) -> None:
-        # The batch comes out of the stateful deduplication: evaluate it once.
-        batch = batch.persist()
-        try:
-            _fold(batch, epoch)
-        finally:
-            batch.unpersist()
-
-    def _fold(batch: DataFrame, epoch: int) -> None:
-        last = batch.agg(F.max(RECEIVED_AT)).first()[0]
-        if last is None:
-            return
+    deadline = F.date_trunc("day", CHANGED_AT).cast("timestamp_ntz") + F.expr(f"INTERVAL {DAY_AND_LATENESS}")
+    since_epoch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.least(CHANGED_AT, RECEIVED_AT))
+    counted = (changes.where(F.col(CHANGED_AT).isNotNull() & (F.col(RECEIVED_AT) <= deadline))
+               .withColumn("moment", F.timestamp_micros(since_epoch)).withColumn("change_date", F.to_date(CHANGED_AT))
+               .withWatermark("moment", STATE_KEPT).dropDuplicatesWithinWatermark([CHANGE_ID])
+               .groupBy(F.window("moment", "1 day"), "change_date", *keys)
+               .agg(F.count(F.lit(1)).alias("changes")).select("change_date", *keys, "changes"))
+    return _start(counted.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(path)
 
-        def step(prev):
-            open_counts = store.read("open", prev) if prev is not None else empty
-            closed = store.read("closed", prev) if prev is not None else empty
-            seen = store.read("arrived", prev).first()[0] if prev is not None else None
-            until = max(x for x in (seen, last) if x is not None)
-            still_open, now_closed = close_windows(open_counts, closed, _counted(batch, keys), keys, until)
-            arrived = spark.createDataFrame([(until,)], "arrived_until timestamp_ntz")
-            return {"open": still_open, "closed": now_closed, "arrived": arrived}
 
-        store.apply(epoch, step)
+def open_days(spark: SparkSession, keys: list[str], checkpoint: str) -> DataFrame:
+    """Counts of the days that are still open, read from the state of the stopped stream."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").agg(F.max("operatorId")).first()[0]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint)
+    return state.select("key.change_date", *(F.col("key")[k].alias(k) for k in keys), F.col("value.count").alias("changes"))
 
-    return _start(dedup_changes_stream(changes).writeStream.foreachBatch(fold), checkpoint, available_now).start()
 
+def counted_days(spark: SparkSession, keys: list[str], path: str, checkpoint: str, feed_ended: bool = False) -> DataFrame:
+    """Changes per day and ``keys``: the closed days, and once the feed has ended also those still open.
 
-def finish_windows(spark: SparkSession, state_root: str, keys) -> None:
-    """End of feed: close every open day (no more messages can arrive)."""
-    store = EpochStore(spark, state_root)
-    last = store.latest()
-    if last is None:
-        return
-    open_counts, closed = store.read("open", last), store.read("closed", last)
-    empty = open_counts.limit(0)
-    _, all_closed = close_windows(open_counts, closed, empty, keys, None, close_all=True)
-    store.commit(last + 1, {"open": empty, "closed": all_closed, "arrived": store.read("arrived", last)})
-
-
-def read_closed_windows(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return EpochStore(spark, state_root).read("closed")
-
-
-def daily_counts(closed: DataFrame) -> DataFrame:
-    """Closed day windows as (window_start, window_end, op, changes)."""
-    return closed.select(
-        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz").alias("window_end"),
-        CHANGE_OP, "changes")
+    Reading changes nothing, so the stream can go on afterwards if more messages come.
+    """
+    schema = "change_date date, " + "".join(f"{k} string, " for k in keys) + "changes bigint"
+    days = spark.read.schema(schema).parquet(path)
+    if feed_ended:
+        days = days.unionByName(open_days(spark, keys, checkpoint))
+    return days.groupBy("change_date", *keys).agg(F.sum("changes").alias("changes"))
 
 
-def frequent_changers(closed: DataFrame, min_changes: int = 5) -> DataFrame:
-    """Closed (day, customer) windows with at least ``min_changes`` counted changes."""
-    return closed.where(F.col("changes") >= min_changes).select(
-        F.to_date("window_start").alias("change_date"), F.col(RAW_KEY).alias("customer_id"), "changes")
+def daily_counts(days: DataFrame) -> DataFrame:
+    """Counted days as (window_start, window_end, op, changes)."""
+    start = F.col("change_date").cast("timestamp_ntz")
+    return days.select(start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"), CHANGE_OP, "changes")
 
 
-def write_append(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start(df.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(path)
+def frequent_changers(days: DataFrame, min_changes: int = 5) -> DataFrame:
+    """Days and customers with at least ``min_changes`` counted changes."""
+    return days.where(F.col("changes") >= min_changes).select("change_date", F.col(RAW_KEY).alias("customer_id"), "changes")
 
 
 # --- Merging the stream into the staging table ----------------------------------------

@@ -35,10 +35,10 @@ BATCHES = [
 ]
 
 
-def _feed(spark, workdir, start):
+def _feed(spark, workdir, start, batches=BATCHES):
     feed = os.path.join(workdir, "feed")
     os.makedirs(feed)
-    for i, rows in enumerate(BATCHES):
+    for i, rows in enumerate(batches):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(workdir, f"b{i}"))
         part = [p for p in os.listdir(os.path.join(workdir, f"b{i}")) if p.endswith(".parquet")][0]
         os.rename(os.path.join(workdir, f"b{i}", part), os.path.join(feed, f"batch_{i:03d}.parquet"))
@@ -46,11 +46,11 @@ def _feed(spark, workdir, start):
 
 
 def test_dedup_and_quarantine_across_restarts(spark, workdir):
-    out, qout = os.path.join(workdir, "dedup"), os.path.join(workdir, "quarantine")
+    out, qout, passing = (os.path.join(workdir, p) for p in ("dedup", "quarantine", "passing"))
 
     def start(stream):
-        q = sc.write_quarantine(stream, qout, os.path.join(workdir, "ck_q"))
-        q.awaitTermination()
+        for q in sc.write_quarantine(stream, qout, passing, os.path.join(workdir, "ck_q")):
+            q.awaitTermination()
         return sc.write_deduplicated(stream, out, os.path.join(workdir, "ck_d"))
 
     _feed(spark, workdir, start)
@@ -58,6 +58,7 @@ def test_dedup_and_quarantine_across_restarts(spark, workdir):
     assert ids == [1, 2, 3, 4, 5, 6]  # the copy of change 2 in the second batch is dropped
     reasons = {r.change_id: r.reason for r in spark.read.parquet(qout).collect()}
     assert reasons == {3: "late", 4: "no_change_time", 6: "late"}
+    assert sorted(r.change_id for r in spark.read.parquet(passing).collect()) == [1, 2, 5]
 
 
 def test_upsert_stream_equals_whole_feed_merge(spark, workdir):
@@ -74,3 +75,32 @@ def test_upsert_stream_equals_whole_feed_merge(spark, workdir):
     assert str(streamed["K1"].monthly_charges) == "50.00"
     summary = sc.read_running_summary(spark, table).collect()
     assert sum(r.total_customers for r in summary) == 2
+
+
+def test_days_close_and_state_stays_small(spark, workdir):
+    """Ten batches of two days each, with copies, late messages and one dated a year ahead."""
+    batches, expected = [], {}
+    for i in range(10):
+        at = 48 * i
+        rows = [change(100 * i + j, f"K{j % 3}", "upsert", at + j, at + j + 1) for j in range(6)]
+        rows += [rows[0], change(100 * i + 50, "K0", "upsert", at - 30, at + 7), change(100 * i + 51, "K0", "delete", at - 120, at + 7)]
+        if i == 3:
+            rows.append(change(352, "K1", "upsert", 24 * 365, at + 8))
+        batches.append(rows)
+        for cid in {r[0] for r in rows if r[0] % 100 != 51}:
+            day = next(r[3] for r in rows if r[0] == cid).date()
+            expected[day] = expected.get(day, 0) + 1
+    days, checkpoint = os.path.join(workdir, "days"), os.path.join(workdir, "ck")
+    held = []
+
+    def start(stream):
+        if held or os.path.exists(checkpoint):
+            held.append(sc.open_days(spark, ["op"], checkpoint).count())
+        return sc.count_days_stream(stream, ["op"], days, checkpoint)
+
+    _feed(spark, workdir, start, batches)
+    closed = {r.change_date: r.changes for r in sc.counted_days(spark, ["op"], days, checkpoint).collect()}
+    counted = {r.change_date: r.changes for r in sc.counted_days(spark, ["op"], days, checkpoint, feed_ended=True).collect()}
+    assert counted == expected
+    assert closed.items() <= expected.items() and len(closed) > len(expected) / 2
+    assert max(held) <= 7
