@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.operators import approx, changes as ch, compare, movements, quality
-from churnlake.plans import catalog, gold, insights, silver, star
+from churnlake.plans import catalog, features, gold, insights, outlook, propensity, silver, star
 from churnlake.plans import refresh
 from churnlake.schema import SILVER_FIELDS
 from churnlake.session import ensure_checkpoint_dir
@@ -288,6 +288,30 @@ def monthly_revenue_movements(spark, tables_dir):
     return movements.monthly_revenue_movements(_staging(spark, tables_dir), _changes(spark, tables_dir))
 
 
+def churn_feature_table(spark, tables_dir, cutoff: str = AS_OF):
+    """Build, store and read back the features of one cutoff."""
+    folder = _scratch(spark, "features")
+    features.write_features(features.churn_features(_staging(spark, tables_dir), _changes(spark, tables_dir), cutoff), folder, cutoff)
+    return features.read_features(spark, folder, cutoff)
+
+
+# --- Forecasts -------------------------------------------------------------------------
+
+def expected_revenue_next_year(spark, tables_dir):
+    return outlook.expected_revenue(_staging(spark, tables_dir))
+
+
+def churn_model_training(spark, tables_dir):
+    """Train and store a churn model; returns its quality on held-out customers."""
+    return propensity.train_and_test(_staging(spark, tables_dir), _scratch(spark, "churn_model"))
+
+
+def churn_propensity_scores(spark, tables_dir):
+    """Score every staged customer with a model trained on all known labels, and store the scores."""
+    staged = _staging(spark, tables_dir)
+    return replace_parquet(propensity.score(staged, propensity.train(staged)).drop("label"), _scratch(spark, "churn_scores"))
+
+
 # --- The dimensional model -----------------------------------------------------------
 
 def build_star_schema(spark, tables_dir):

@@ -242,12 +242,16 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
         conditional_sum("churned", "monthly_charges", "_at_risk"),
     )
     level = F.when(F.col("_gid") == 0, "cell").when(F.col("_gid") == 1, "contract").otherwise("total")
-    return g.select(
+    rows = g.select(
         level.alias("level"), "contract_type", "payment_method",
         F.col("customers").cast("bigint"), F.col("churned").cast("bigint"),
         F.col("_rev").cast("decimal(20,2)").alias("total_monthly_revenue"),
         F.col("_at_risk").cast("decimal(20,2)").alias("at_risk_monthly_revenue"),
     )
+    # An empty table has a grand total too.
+    nothing = silver.limit(1).agg(F.count(F.lit(1)).alias("n")).where("n = 0").selectExpr(
+        "'total'", "CAST(NULL AS STRING)", "CAST(NULL AS STRING)", "0L", "0L", "CAST(NULL AS DECIMAL(20,2))", "CAST(0 AS DECIMAL(20,2))")
+    return rows.union(nothing)
 
 
 def top_lost_customers(silver: DataFrame, k: int = 10) -> DataFrame:
