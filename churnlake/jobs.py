@@ -15,10 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlake.operators import approx, changes as ch, compare, movements, quality
-from churnlake.plans import catalog, features, gold, insights, outlook, propensity, silver, star
+from churnlake.operators import approx, changes as ch, compare, movements, prices, quality
+from churnlake.plans import (
+    catalog, clusters, erasure, features, gold, insights, outlook, propensity, services, silver, star, withdrawal,
+)
 from churnlake.plans import refresh
-from churnlake.schema import SILVER_FIELDS
+from churnlake.schema import SILVER_FIELDS, SOURCE_FILE
 from churnlake.session import ensure_checkpoint_dir
 from churnlake.sources.landing import append_history, read_history
 from churnlake.sources.tables import PART_COLUMN, database, replace_parquet, scan_table, write_database
@@ -140,6 +142,18 @@ def charge_consistency(spark, tables_dir):
     return gold.charge_consistency(_staging(spark, tables_dir))
 
 
+def service_effect_on_churn(spark, tables_dir):
+    return services.service_effect_on_churn(_staging(spark, tables_dir))
+
+
+def next_service_offer(spark, tables_dir):
+    return services.next_service_offer(_staging(spark, tables_dir))
+
+
+def customer_kmeans_segments(spark, tables_dir):
+    return clusters.customer_clusters(_staging(spark, tables_dir))
+
+
 def approx_charge_quantiles(spark, tables_dir):
     return approx.approx_quantiles(_staging(spark, tables_dir), ["contract_type"], "monthly_charges")
 
@@ -288,6 +302,10 @@ def monthly_revenue_movements(spark, tables_dir):
     return movements.monthly_revenue_movements(_staging(spark, tables_dir), _changes(spark, tables_dir))
 
 
+def churn_after_price_rise(spark, tables_dir):
+    return prices.churn_after_price_rise(_staging(spark, tables_dir), _changes(spark, tables_dir))
+
+
 def churn_feature_table(spark, tables_dir, cutoff: str = AS_OF):
     """Build, store and read back the features of one cutoff."""
     folder = _scratch(spark, "features")
@@ -312,6 +330,33 @@ def churn_propensity_scores(spark, tables_dir):
     return replace_parquet(propensity.score(staged, propensity.train(staged)).drop("label"), _scratch(spark, "churn_scores"))
 
 
+def churn_drivers(spark, tables_dir):
+    staged = _staging(spark, tables_dir)
+    return propensity.churn_drivers(staged, propensity.train(staged))
+
+
+# --- Corrections of stored tables ------------------------------------------------------
+
+def withdraw_delivery(spark, tables_dir, source_file: str | None = None):
+    """Store the extract and its staging build, take back one file (the first by name unless given), and publish gold anew."""
+    folder, extract = _scratch(spark, "withdrawal"), _extract(spark, tables_dir)
+    bronze, staged = f"{folder}/bronze", f"{folder}/silver"
+    replace_parquet(silver.build_silver(replace_parquet(extract, bronze), RUN_TS), staged)
+    source_file = source_file or extract.agg({SOURCE_FILE: "min"}).first()[0] or ""
+    corrected = withdrawal.withdraw_delivery(spark, source_file, bronze, staged, f"{folder}/withdrawn", RUN_TS)
+    catalog.publish_gold(spark, staged, f"{folder}/gold", f"gold_{uuid.uuid4().hex}", RUN_TS)
+    return corrected
+
+
+def erase_deleted_customers(spark, tables_dir):
+    """Store the three tables, erase everyone whose account was removed from them, and return the erasure log."""
+    folder = _scratch(spark, "erasure")
+    paths = [f"{folder}/{t}" for t in (EXTRACT, STAGING, CHANGES)]
+    for name, path in zip((EXTRACT, STAGING, CHANGES), paths):
+        replace_parquet(read_table(spark, tables_dir, name), path)
+    return erasure.erase_removed_customers(spark, *paths, f"{folder}/log")
+
+
 # --- The dimensional model -----------------------------------------------------------
 
 def build_star_schema(spark, tables_dir):

@@ -67,3 +67,33 @@ def train_and_test(staging: DataFrame, model_path: str) -> DataFrame:
     sizes = known.agg(F.count_if(~F.col("held_out")).alias("train_rows"), F.count_if("held_out").alias("test_rows"))
     loss = scored.agg(F.avg(-F.log(F.greatest(chance, F.lit(1e-15)))).alias("test_log_loss"))
     return sizes.crossJoin(loss).select("train_rows", "test_rows", F.lit(float(auc)).alias("test_auc"), "test_log_loss")
+
+
+#: What the drivers are counted by: a segment only restates the tenure.
+_TOGETHER = {"tenure": ["tenure", "customer_segment"]}
+
+
+def churn_drivers(staging: DataFrame, model: PipelineModel) -> DataFrame:
+    """Attributes by how much they move the model's churn risk, the strongest first.
+
+    ``log_odds_spread`` is the standard deviation, over all customers, of what the attribute adds to the log odds of churn.
+    ``highest_risk`` and ``lowest_risk`` are the values that raise and lower it most. The model is
+    asked once for each different value of an attribute, with all others left out.
+    """
+    units = {c: _TOGETHER.get(c, [c]) for c in INPUTS if c == "tenure" or c not in _TOGETHER["tenure"]}
+    types = {f.name: f.dataType for f in staging.schema}
+    cases = [F.struct(F.lit(unit).alias("attribute"), F.col(unit).cast("string").alias("value"),
+                      *[(F.col(c) if c in members else F.lit(None).cast(types[c])).alias(c) for c in INPUTS])
+             for unit, members in units.items()]
+    values = staging.select(F.explode(F.array(*cases)).alias("case")).select("case.*") \
+        .groupBy("attribute", "value", *INPUTS).agg(F.count("*").alias("n"))
+    case = F.to_json(F.struct("attribute", "value", "n")).alias("customer_id")
+    risk = model.transform(_encoded(values.select(case, F.lit(None).cast("boolean").alias("churned"), *INPUTS))) \
+        .select(F.from_json("customer_id", "attribute string, value string, n long").alias("c"),
+                vector_to_array("rawPrediction")[1].alias("log_odds")).select("c.*", "log_odds")
+    mean = F.sum(F.col("n") * F.col("log_odds")) / F.sum("n")
+    square = F.sum(F.col("n") * F.col("log_odds") * F.col("log_odds")) / F.sum("n")
+    by_risk = F.struct("log_odds", "value")
+    ranked = risk.groupBy("attribute").agg(F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("log_odds_spread"),
+                                           F.max(by_risk)["value"].alias("highest_risk"), F.min(by_risk)["value"].alias("lowest_risk"))
+    return ranked.orderBy(F.desc("log_odds_spread"), "attribute")

@@ -11,6 +11,7 @@ Layout under ``warehouse``::
     silver/                      staging table
     gold/<model>/                churn_summary, revenue_analysis, service_churn_correlation,
                                  published by name beside the view executive_summary
+    withdrawn/                   files taken back, which staging builds leave out
     reports/<name>/              manifest, bronze_profile, silver_validation, gold_report, insights_report
 """
 
@@ -28,6 +29,7 @@ from churnlake.plans import gold
 from churnlake.plans.catalog import DATABASE, SUMMARY_VIEW, publish_gold, read_gold
 from churnlake.plans.insights import gold_report, insights_report
 from churnlake.plans.silver import build_silver, check_constraints, enforce_constraints, silver_validation
+from churnlake.plans.withdrawal import valid_rows
 from churnlake.sources import files as fsu
 from churnlake.sources.landing import land_bronze, source_manifest
 from churnlake.sources.reports import write_report
@@ -107,7 +109,7 @@ def refresh_layers(spark: SparkSession, landing_dir: str, warehouse: str, run_ts
     profile = write_report(profile_table(bronze, run_ts=run_ts), p("reports", "bronze_profile"))
     counts["bronze"] = ("table", profile.first()["row_count"])
 
-    silver = build_and_check_silver(spark, bronze, p("silver"), run_ts, strict)
+    silver = build_and_check_silver(spark, valid_rows(bronze, p("withdrawn")), p("silver"), run_ts, strict)
     validation = write_report(silver_validation(silver), p("reports", "silver_validation"))
     counts["silver"] = ("table", validation.first()["total_records"])
 
