@@ -3,7 +3,8 @@
 Runs of ``EDGE`` words are the edges of a De Bruijn graph over the corpus. Edges
 are dealt out by the rarest word they contain (the longest, ties by hash), so
 neighbouring edges of a text mostly stay together and travel as one piece with
-the coordinates of the first. Where an edge also starts in a document with a
+the coordinates of the first. Edges of a word that is in very many texts are
+dealt out one by one instead. Where an edge also starts in a document with a
 smaller id it is repeated; repeated edges that follow each other compact to a
 path, and the paths of a document meet again, by its coordinates, in a join with
 its text.
@@ -17,13 +18,15 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlake.llm.tables import sent_whole, written
 from churnlake.llm.words import Texts, mix, small_batches
 
 EDGE = 13
+#: Edges are counted by this many classes of rarest words to find the frequent ones.
+CLASSES = 1 << 16
 _PATHS = "bucket int, ids binary, tags binary, starts binary, counts binary, edges binary"
 _FIELDS = _PATHS.replace(" int", "").replace(" binary", "").split(", ")
 
@@ -73,7 +76,28 @@ def _path_starts(*changing: np.ndarray, position: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _edges(buckets: int):
+def _class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many edges each class of rarest words has in a batch."""
+    for batch in small_batches(batches):
+        texts = Texts(batch.column("text"))
+        hashes = texts.hashes()
+        at, _ = texts.windows(hashes, EDGE)
+        if len(at):
+            size = np.bincount((mix(_rarest_word(texts, hashes)[at]) % np.uint64(CLASSES)).astype(np.int64))
+            found = np.flatnonzero(size)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(size[found])], ["class", "edges"])
+
+
+def _frequent_classes(documents: DataFrame, buckets: int) -> np.ndarray:
+    """Marks the classes with more edges than two average buckets, so at most half as many as there are buckets."""
+    sizes = documents.select("text").mapInArrow(_class_sizes, "class long, edges long").groupBy("class").agg(F.sum("edges").alias("edges"))
+    total = F.sum("edges").over(Window.partitionBy())
+    frequent = np.zeros(CLASSES, dtype=bool)
+    frequent[[r[0] for r in sizes.withColumn("total", total).filter(F.col("edges") * buckets > 2 * F.col("total")).select("class").collect()]] = True
+    return frequent
+
+
+def _edges(buckets: int, frequent: np.ndarray):
     """Paths of edges by bucket, and (without edges) the paths already known to be repeated."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -84,7 +108,9 @@ def _edges(buckets: int):
                 continue
             of = texts.text_of[at]
             known = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[of]
-            bucket = (mix(_rarest_word(texts, hashes)[at]) % np.uint64(buckets)).astype(np.int32)
+            word = mix(_rarest_word(texts, hashes)[at])
+            word = np.where(frequent[(word % np.uint64(CLASSES)).astype(np.int64)], mix(edge), word)
+            bucket = (word // np.uint64(CLASSES) % np.uint64(buckets)).astype(np.int32)
             at, edge, of, bucket = at[known], edge[known], of[known], bucket[known]
             if not len(at):
                 continue
@@ -160,8 +186,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = _keyed(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))) \
-        .mapInArrow(_edges(4 * partitions), _PATHS)
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    buckets = 4 * partitions
+    edges = _keyed(documents).mapInArrow(_edges(buckets, _frequent_classes(documents, buckets)), _PATHS)
     paths = edges.repartition(partitions, "bucket").sortWithinPartitions("bucket") \
         .mapInArrow(_repeated, "doc_id long, tag short, start long, length long")
     return written(paths.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "length")).alias("spans")),

@@ -30,6 +30,22 @@ def _rows():
     return rows + [rows[1], (1, text(50) + " " + passage, None, "b", None), (None, " ".join(base), "host", None, 2)]
 
 
+def test_a_frequent_word_does_not_fill_a_bucket(spark):
+    # Invented texts: every run of 13 words holds the same very long word.
+    random.seed(3)
+    texts = [" ".join(w for _ in range(30) for w in ["longest" * 6, *(f"w{random.randrange(10**6)}" for _ in range(9))]) for _ in range(40)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:5])], "doc_id long, text string")
+    buckets = 32
+    frequent = substring_dedup._frequent_classes(rows, buckets)
+    assert frequent.sum() == 1
+    pieces = substring_dedup._keyed(rows).mapInArrow(substring_dedup._edges(buckets, frequent), substring_dedup._PATHS)
+    sizes = [r.n for r in pieces.where("edges IS NOT NULL").selectExpr("bucket", "octet_length(edges) AS size")
+             .groupBy("bucket").sum("size").toDF("bucket", "n").collect()]
+    assert len(sizes) == buckets and max(sizes) < 2 * sum(sizes) / buckets
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.without_repeats(rows).collect()}
+    assert {i for i, n in removed.items() if n} == set(range(40, 45)) and removed[44] == 300
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     return spark.createDataFrame(_rows(), SCHEMA).repartition(3)
