@@ -378,6 +378,10 @@ def segment_migration(spark, tables_dir):
                                      silver.build_silver(_extract(spark, tables_dir), RUN_TS))
 
 
+def attribute_drift(spark, tables_dir):
+    return compare.attribute_drift(_staging(spark, tables_dir), silver.build_silver(_extract(spark, tables_dir), RUN_TS), gold.ATTRIBUTES)
+
+
 def reconcile_changes_with_extract(spark, tables_dir):
     merged = ch.merge_changes_into_silver(_staging(spark, tables_dir), _changes(spark, tables_dir), RUN_TS)
     return compare.reconcile(spark, merged, silver.build_silver(_extract(spark, tables_dir), RUN_TS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlake.schema import SILVER_VALUE_COLUMNS
@@ -57,6 +57,24 @@ def segment_migration(old: DataFrame, new: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
 
 
+def attribute_drift(old: DataFrame, new: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How the share of customers with each value of each attribute moved from ``old`` to ``new``.
+
+    ``attribute_shift`` is the share of customers that would have to change their value to turn one
+    make-up into the other: 0 for equal ones, 1 for ones with no value in common. Both measures are NULL if a table is empty.
+    """
+    def values(staging: DataFrame, is_new: bool) -> DataFrame:
+        cells = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes]
+        return staging.select(F.explode(F.array(*cells)).alias("c")).select("c.*", F.lit(is_new).alias("is_new"))
+
+    counts = values(old, False).unionAll(values(new, True)).groupBy("attribute", "value").agg(
+        F.count_if(~F.col("is_new")).alias("old_customers"), F.count_if("is_new").alias("new_customers"))
+    same = Window.partitionBy("attribute")
+    share = lambda c: F.col(c) / F.nullif(F.sum(c).over(same), F.lit(0))
+    return counts.withColumn("share_change", share("new_customers") - share("old_customers")) \
+        .withColumn("attribute_shift", F.sum(F.abs("share_change")).over(same) / 2)
+
+
 RECONCILE_STATUSES = ("same", "different", "only_merged", "only_extract")
 
 
