@@ -11,7 +11,8 @@ from churnlake.schema import RAW_COLUMNS
 from churnlake.sources.landing import (
     NoDeliveredFiles, append_history, land_bronze, read_history, source_manifest,
 )
-from tests.rows import EDGE_ROWS
+from churnlake.streaming.landing import read_stream_silver, silver_stream
+from tests.rows import EDGE_ROWS, raw_row
 
 
 def _write(path, header, rows):
@@ -133,3 +134,28 @@ def test_split_reads_number_lines_like_whole_file_reads(spark, workdir):
         assert r.source_file == f"subscribers_2026010{int(f) + 1}_000000.csv" and r.line_number == int(n)
     whole = land_bronze(spark, landing, os.path.join(workdir, "bronze_whole"))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_waiting_files_are_taken_together_and_each_once(spark, workdir):
+    """Many small files cost one batch; the first row in name order wins, and a restart takes only what is new."""
+    landing, stored, log = (os.path.join(workdir, p) for p in ("landing", "stored", "log"))
+    os.makedirs(landing)
+
+    def deliver(number, *rows):
+        with open(os.path.join(landing, f"subscribers_20260101_{number:06d}.csv"), "w") as f:
+            csv.writer(f, lineterminator="\n").writerows([RAW_COLUMNS, *(r[:len(RAW_COLUMNS)] for r in rows)])
+
+    def run():
+        query = silver_stream(spark, landing, f"{stored}/bronze", f"{stored}/silver", log)
+        query.awaitTermination()
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    for n in range(6):
+        deliver(n, raw_row("A", str(10 + n), "20.00", "200.00", "No", 1), raw_row(f"B{n}", "5", "20.00", "100.00", "No", 2))
+    assert run() == 1
+    deliver(6, raw_row("A", "50", "20.00", "200.00", "No", 1), raw_row("C", "6", "20.00", "100.00", "No", 2))
+    deliver(0, raw_row("D", "7", "20.00", "100.00", "No", 1))
+    assert run() == 1
+    found = {r.customer_id: r.tenure for r in read_stream_silver(spark, f"{stored}/silver").collect()}
+    assert found == {"A": 10, "C": 6, **{f"B{n}": 5 for n in range(6)}}
+    assert spark.read.parquet(f"{stored}/bronze").count() == 14
