@@ -45,5 +45,7 @@ def test_file_names_and_old_files(spark, workdir):
     assert {r[SOURCE_FILE] for r in landed.collect()} == set(names)
     appended = append_bronze_paths(spark, [os.path.join(landing, names[0])], os.path.join(workdir, "appended"))
     assert appended.count() == 1
-    land_stream(spark, landing, os.path.join(workdir, "stream"), os.path.join(workdir, "log")).awaitTermination()
+    query = land_stream(spark, landing, os.path.join(workdir, "stream"), os.path.join(workdir, "log"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
     assert spark.read.parquet(os.path.join(workdir, "stream")).count() == len(names)
