@@ -39,21 +39,23 @@ def valid_rows(bronze: DataFrame, register: str) -> DataFrame:
     return mark_withdrawn(bronze, register).where("withdrawn_at IS NULL").drop("withdrawn_at")
 
 
-def without_file(staging: DataFrame, bronze: DataFrame, source_file: str, run_ts=None) -> DataFrame:
-    """The staging table that ``bronze`` gave, corrected as if ``source_file`` had never been in it.
+def fallen_customers(bronze: DataFrame, source_file: str) -> DataFrame:
+    """Customers whose staging row came from ``source_file``, with the ``place`` of their first row in the other files.
 
-    Only customers whose row came from that file change: each gets the first row of the other
-    files, or goes if there is none. Only raw rows of customers named in the file are looked at.
+    Each task first brings the places of a customer down to two, so one named in very many rows costs no more than others.
     """
-    keyed = null_missing_tokens(bronze.withColumn("_raw", F.col(RAW_KEY)), [RAW_KEY]) \
-        .withColumn("_key", F.struct(F.col(RAW_KEY).alias("k"))).withColumn(RAW_KEY, F.col("_raw")).drop("_raw")
-    named = keyed.where(F.col(SOURCE_FILE) == source_file).select("_key").distinct()
-    theirs = keyed.join(named, "_key", "left_semi")
-    first = theirs.groupBy("_key").agg(F.min(F.struct(SOURCE_FILE, LINE_NUMBER)).alias("first"))
-    fallen = first.where(F.col("first")[SOURCE_FILE] == source_file).select("_key")
-    others = theirs.where(F.col(SOURCE_FILE) != source_file).join(fallen, "_key", "left_semi").select(bronze.columns)
+    place = F.struct(SOURCE_FILE, LINE_NUMBER)
+    keyed = null_missing_tokens(bronze.select(RAW_KEY, SOURCE_FILE, LINE_NUMBER), [RAW_KEY])
+    places = keyed.groupBy(F.struct(F.col(RAW_KEY).alias("k")).alias("_key")).agg(
+        F.min(place).alias("first"), F.min(F.when(F.col(SOURCE_FILE) != source_file, place)).alias("place"))
+    return places.where(F.col("first")[SOURCE_FILE] == source_file).select("_key", "place")
+
+
+def without_fallen(staging: DataFrame, bronze: DataFrame, fallen: DataFrame, run_ts=None) -> DataFrame:
+    """The staging table with the rows of ``fallen`` customers built anew from their next place, or gone if there is none."""
     kept = staging.withColumn("_key", F.struct(F.col("customer_id").alias("k"))).join(fallen, "_key", "left_anti")
-    return kept.select(*SILVER_COLUMNS).unionByName(build_silver(others, run_ts).select(*SILVER_COLUMNS))
+    next_rows = bronze.join(fallen.where("place IS NOT NULL").select("place.*"), [SOURCE_FILE, LINE_NUMBER], "left_semi")
+    return kept.select(*SILVER_COLUMNS).unionByName(build_silver(next_rows, run_ts).select(*SILVER_COLUMNS))
 
 
 def withdraw_delivery(spark: SparkSession, source_file: str, bronze: str, staging: str, register: str, run_ts=None) -> DataFrame:
@@ -67,7 +69,13 @@ def withdraw_delivery(spark: SparkSession, source_file: str, bronze: str, stagin
     stored = spark.read.parquet(staging)
     if rows.where(F.col(SOURCE_FILE) == source_file).isEmpty():
         return stored
-    corrected = replace_parquet(without_file(stored, rows, source_file, run_ts), staging)
+    fallen = fallen_customers(rows, source_file).persist()
+    try:
+        # Counted first: once their size is known, few customers are sent to the stored rows instead of moving those.
+        fallen.count()
+        corrected = replace_parquet(without_fallen(stored, rows, fallen, run_ts), staging)
+    finally:
+        fallen.unpersist()
     spark.range(1).select(F.lit(source_file).alias(SOURCE_FILE), run_wall_clock(run_ts).alias("withdrawn_at")) \
         .write.mode("append").parquet(register)
     return corrected

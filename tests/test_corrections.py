@@ -39,6 +39,15 @@ def test_files_taken_back_in_any_order(spark, workdir):
     assert marked.count() == 8 and marked.where("withdrawn_at IS NOT NULL").count() == 4
 
 
+def test_a_customer_in_very_many_rows_is_summed_up_first(spark):
+    """Raw rows are not moved by customer: a test account with a tenth of them would fill one task."""
+    rows = [raw_row("A", "1", "10", "10", "No", n, f) for f in ("f1", "f2") for n in range(1, 50)] + [raw_row("B", "1", "10", "10", "No", 50, "f2")]
+    fallen = withdrawal.fallen_customers(raw_frame(spark, rows), "f1")
+    plan = fallen._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1 and "partial_min" in plan.split("Exchange")[1]
+    assert [(r._key.k, tuple(r.place)) for r in fallen.collect()] == [("A", ("f2", 1))]
+
+
 def test_erased_people_stay_erased(spark, sf_small, workdir):
     names = (jobs.EXTRACT, jobs.STAGING, jobs.CHANGES)
     paths = [f"{workdir}/{n}" for n in names]
