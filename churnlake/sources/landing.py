@@ -127,12 +127,15 @@ def read_delivered(spark: SparkSession, landing_dir: str, required: Sequence[str
     return read_files(spark, delivered_paths(spark, landing_dir, glob), required)
 
 
-@contextmanager
 def one_file_per_task(spark: SparkSession):
     """Plan file scans with one file per task while the block runs (restored after)."""
-    key = "spark.sql.files.openCostInBytes"
+    return _setting(spark, "spark.sql.files.openCostInBytes", str(1 << 62))
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str):
     old = spark.conf.get(key, None)
-    spark.conf.set(key, str(1 << 62))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -232,6 +235,8 @@ def source_manifest(spark: SparkSession, landing_dir: str, bronze: DataFrame | N
 
 
 DELIVERY_DATE = "delivery_date"
+#: With more dates than this in one task, Spark sorts the rest of its rows.
+OPEN_DATES = 8
 
 
 def with_delivery_date(bronze: DataFrame) -> DataFrame:
@@ -245,9 +250,11 @@ def append_history(bronze: DataFrame, history_path: str) -> None:
 
     The history is partitioned by delivery_date and written with dynamic partition
     overwrite, so other dates are never touched and re-landing a date leaves one copy.
+    A task keeps the files of several dates open, so it need not sort its rows by date first.
     """
-    (with_delivery_date(bronze).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DELIVERY_DATE).parquet(history_path))
+    with _setting(bronze.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DATES)):
+        (with_delivery_date(bronze).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(DELIVERY_DATE).parquet(history_path))
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:

@@ -8,11 +8,12 @@ import pytest
 from churnlake.operators.quality import MissingColumnsError
 from churnlake.plans.refresh import refresh_layers
 from churnlake.schema import RAW_COLUMNS
+from churnlake.sources import landing
 from churnlake.sources.landing import (
     NoDeliveredFiles, append_history, land_bronze, read_history, source_manifest,
 )
 from churnlake.streaming.landing import read_stream_silver, silver_stream
-from tests.rows import EDGE_ROWS, raw_row
+from tests.rows import EDGE_ROWS, raw_frame, raw_row
 
 
 def _write(path, header, rows):
@@ -95,6 +96,18 @@ def test_history_replaces_only_relanded_dates(spark, workdir):
     assert {str(r.delivery_date) for r in h.select("delivery_date").distinct().collect()} == {"2026-01-01", "2026-01-02"}
 
 
+def test_history_is_written_without_sorting(spark, workdir, monkeypatch):
+    """Dates are written side by side; the setting for it holds only during the write."""
+    key, seen, dated = "spark.sql.maxConcurrentOutputFileWriters", [], landing.with_delivery_date
+    before = spark.conf.get(key)
+    monkeypatch.setattr(landing, "with_delivery_date", lambda rows: (seen.append(int(spark.conf.get(key))), dated(rows))[1])
+    rows = [raw_row(f"C{n}", "1", "10", "10", "No", n, f"subscribers_202601{1 + n % 12:02d}_000000.csv") for n in range(60)]
+    append_history(raw_frame(spark, rows).coalesce(1), f"{workdir}/history")
+    assert seen == [landing.OPEN_DATES] and spark.conf.get(key) == before
+    found = read_history(spark, f"{workdir}/history").groupBy("delivery_date").count().collect()
+    assert [r["count"] for r in found] == [5] * 12
+
+
 def test_refresh_twice_gives_same_counts_and_one_copy(spark, workdir):
     landing = os.path.join(workdir, "landing")
     os.makedirs(landing)
