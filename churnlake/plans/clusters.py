@@ -31,6 +31,12 @@ def _on_grid(staging: DataFrame) -> DataFrame:
                           services.cast("double").alias("services"))
 
 
+def _weighted_points(customers: DataFrame, scaled: Column) -> DataFrame:
+    """The grid's points that have customers, in one partition and a fixed order, so that every run clusters alike."""
+    points = customers.groupBy(*BEHAVIOUR).agg(F.count("*").cast("double").alias("weight"))
+    return points.withColumn("features", array_to_vector(scaled)).repartition(1).sortWithinPartitions(*BEHAVIOUR)
+
+
 def customer_clusters(staging: DataFrame, choices=CHOICES, seed: int = 7) -> DataFrame:
     """The cluster of every customer, and what its customers have on average.
 
@@ -42,8 +48,7 @@ def customer_clusters(staging: DataFrame, choices=CHOICES, seed: int = 7) -> Dat
     customers = _on_grid(staging)
     stats = customers.agg(*[f(c).alias(f"{c}_{n}") for c in BEHAVIOUR for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
     scaled = [F.coalesce((F.col(c) - (stats[f"{c}_mean"] or 0.0)) / (stats[f"{c}_sd"] or 1.0), F.lit(0.0)) for c in BEHAVIOUR]
-    points = customers.groupBy(*BEHAVIOUR).agg(F.count("*").cast("double").alias("weight")) \
-        .withColumn("features", array_to_vector(F.array(*scaled))).orderBy(*BEHAVIOUR).coalesce(1).cache()
+    points = _weighted_points(customers, F.array(*scaled)).cache()
     try:
         choices = [k for k in choices if k < points.count()]
         if choices:

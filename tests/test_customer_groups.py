@@ -13,6 +13,16 @@ def test_clusters_cover_everyone_and_repeat(spark, sf_odd):
     assert first.select("cluster").distinct().count() in clusters.CHOICES
 
 
+def test_points_are_sorted_once(spark, sf_small):
+    """One sort in one partition: merging sorted partitions would hold the memory of all their sorts at a time."""
+    points = clusters._weighted_points(clusters._on_grid(jobs.read_table(spark, sf_small, jobs.STAGING)), F.array(F.lit(0.0)))
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert points.rdd.getNumPartitions() == 1 and "Coalesce" not in plan and plan.count("Sort [") == 1
+    rows = [tuple((v is not None, v) for v in r) for r in points.select(*clusters.BEHAVIOUR).collect()]
+    in_order = rows == sorted(rows)
+    assert in_order
+
+
 def test_clusters_of_separate_groups(spark, sf_small):
     # Made-up customers around four clearly different kinds of behaviour.
     kinds = spark.createDataFrame([(1, 20, "No"), (1, 110, "Yes"), (70, 20, "No"), (70, 110, "Yes")], "t int, m int, s string")
