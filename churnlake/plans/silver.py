@@ -2,8 +2,8 @@
 
 ``build_silver`` is one lazy plan: scan -> row rules -> exchange on the key ->
 keep-first window -> repair -> typed projection. The row rules run before the
-exchange so the shuffle carries typed values (booleans, decimals) instead of
-raw text.
+exchange so the shuffle carries typed values instead of raw text, in a compact form that
+takes a third of the memory while tasks sort their rows.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from churnlake.functions.rounding import percent
 from churnlake.operators.cleaning import (
     apply_table_schema, null_missing_tokens, repair_subscribers, stamp_batch, standardize_subscribers,
 )
+from churnlake.operators.compact import compact, restore
 from churnlake.operators.dedup import duplicate_rows, keep_first
 from churnlake.operators.quality import invalid_counts, value_distribution
 from churnlake.schema import (
     LINE_NUMBER, MAX_LENGTHS, NONNEGATIVE_COLUMNS, RAW_KEY, SILVER_COLUMNS, SILVER_FIELDS, SOURCE_FILE,
+    STAGED_VALUES,
 )
 
 FILE_ORDER = (SOURCE_FILE, LINE_NUMBER)
@@ -31,7 +33,8 @@ def first_rows_standardized(bronze: DataFrame, key: str = RAW_KEY, order_by=FILE
     the staging columns (without the timestamp) plus the ``order_by`` columns.
     """
     cleaned = standardize_subscribers(null_missing_tokens(bronze, [key]))
-    return keep_first(cleaned, ["customer_id"], list(order_by))
+    first = keep_first(compact(cleaned, STAGED_VALUES), ["customer_id"], list(order_by))
+    return restore(first, cleaned.columns, STAGED_VALUES)
 
 
 def finish_silver(rows: DataFrame, run_ts=None) -> DataFrame:

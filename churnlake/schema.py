@@ -162,6 +162,17 @@ CATEGORICAL_RAW_COLUMNS: tuple[str, ...] = tuple(
     c for c in RAW_COLUMNS if c not in ("customerID", "tenure", "MonthlyCharges", "TotalCharges")
 )
 
+# Usual values of the staging columns that have few.
+STAGED_VALUES: dict[str, tuple] = {
+    "gender": ("Male", "Female"),
+    **{c: (True, False) for c in ("senior_citizen", *FLAG_COLUMNS, "churned")},
+    **{c: ("Yes", "No") for c in ("multiple_lines", *SERVICE_COLUMNS)},
+    "internet_service": ALLOWED_VALUES["InternetService"],
+    "contract_type": ALLOWED_VALUES["Contract"],
+    "payment_method": ALLOWED_VALUES["PaymentMethod"],
+    "customer_segment": (*SEGMENT_LABELS, SEGMENT_OTHER),
+}
+
 # Change feed columns.
 CHANGE_ID = "change_id"
 CHANGE_OP = "op"
