@@ -8,25 +8,35 @@ NULL-safely column by column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnlake.schema import SILVER_VALUE_COLUMNS
+from churnlake.operators.compact import compact, differing, restored
+from churnlake.schema import SILVER_VALUE_COLUMNS, STAGED_VALUES
 
 
 def _match(old: DataFrame, new: DataFrame, cols: Sequence[str]) -> DataFrame:
-    o = old.select(F.col("customer_id").alias("_ok"), F.lit(True).alias("_in_old"),
-                   *[F.col(c).alias(f"o_{c}") for c in cols])
-    n = new.select(F.col("customer_id").alias("_nk"), F.lit(True).alias("_in_new"),
-                   *[F.col(c).alias(f"n_{c}") for c in cols])
+    """Both versions of each customer side by side, in compact form, with the prefixes ``o_`` and ``n_``."""
+    def side(staging: DataFrame, key: str, mark: str, prefix: str) -> DataFrame:
+        rows = compact(staging.select("customer_id", *cols), STAGED_VALUES)
+        return rows.select(F.col("customer_id").alias(key), F.lit(True).alias(mark),
+                           *[F.col(c).alias(f"{prefix}{c}") for c in rows.columns if c != "customer_id"])
+
+    o, n = side(old, "_ok", "_in_old", "o_"), side(new, "_nk", "_in_new", "n_")
     return o.join(n, o["_ok"].eqNullSafe(n["_nk"]), "full_outer")
 
 
 def _changed_columns(cols: Sequence[str]):
-    return F.array_compact(F.array(*[
-        F.when(~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")), F.lit(c)) for c in cols
-    ]))
+    changed = differing(cols, STAGED_VALUES, "o_", "n_")
+    return F.array_compact(F.array(*[F.when(differs, F.lit(c)) for c, differs in changed.items()]))
+
+
+def _any_change(matched: DataFrame) -> Column:
+    """Whether the two versions of a customer differ: equal rows have equal compact forms."""
+    names = [c[2:] for c in matched.columns if c.startswith("o_")]
+    return ~reduce(Column.__and__, [F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")) for c in names])
 
 
 def silver_run_diff(old: DataFrame, new: DataFrame, cols: Sequence[str] = SILVER_VALUE_COLUMNS) -> DataFrame:
@@ -35,7 +45,7 @@ def silver_run_diff(old: DataFrame, new: DataFrame, cols: Sequence[str] = SILVER
     m = _match(old, new, cols)
     changed = _changed_columns(cols)
     kind = (F.when(F.col("_in_old").isNull(), "added").when(F.col("_in_new").isNull(), "removed")
-            .when(F.size(changed) > 0, "changed"))
+            .when(_any_change(m), "changed"))
     out = m.select(
         F.coalesce(F.col("_ok"), F.col("_nk")).alias("customer_id"),
         kind.alias("change_kind"),
@@ -47,7 +57,9 @@ def silver_run_diff(old: DataFrame, new: DataFrame, cols: Sequence[str] = SILVER
 
 def segment_migration(old: DataFrame, new: DataFrame) -> DataFrame:
     """Customers per (status, from_segment, to_segment): kept, added or removed."""
-    m = _match(old, new, ["customer_segment"])
+    segment = ["customer_segment"]
+    m = _match(old, new, segment).select("_in_old", "_in_new", *restored(segment, STAGED_VALUES, "o_"),
+                                         *restored(segment, STAGED_VALUES, "n_"))
     status = (F.when(F.col("_in_old").isNull(), "added").when(F.col("_in_new").isNull(), "removed")
               .otherwise("kept"))
     return m.groupBy(
@@ -84,7 +96,7 @@ def reconcile(spark: SparkSession, merged: DataFrame, rebuilt: DataFrame,
     different, only_merged, only_extract. Every status gives a row."""
     m = _match(merged, rebuilt, cols)
     status = (F.when(F.col("_in_new").isNull(), "only_merged").when(F.col("_in_old").isNull(), "only_extract")
-              .when(F.size(_changed_columns(cols)) > 0, "different").otherwise("same"))
+              .when(_any_change(m), "different").otherwise("same"))
     counts = m.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("_n"))
     labels = spark.createDataFrame([(s,) for s in RECONCILE_STATUSES], "status string")
     return labels.join(F.broadcast(counts), "status", "left").select(

@@ -3,6 +3,7 @@
 import re
 
 from churnlake.operators.compact import compact, restore
+from churnlake.operators.compare import silver_run_diff
 from churnlake.plans import silver
 from churnlake.schema import ALLOWED_VALUES, STAGED_VALUES
 from tests.rows import EDGE_ROWS, raw_frame, raw_row
@@ -28,3 +29,13 @@ def test_staging_build_sorts_compact_rows(spark):
     fields = sorted_rows.split(", CASE")[0]
     assert "_codes" in fields and re.search(r"AS _others#\d+$", sorted_rows)
     assert not any(c in fields for c in STAGED_VALUES)
+
+
+def test_differences_of_unusual_texts_are_found(spark):
+    # Made-up texts outside the known values.
+    rows = [("same", "X", None), ("other text", "X", "Yes"), ("to null", "X", "Yes"), ("from known", "Male", "Yes")]
+    changed = [("same", "X", None), ("other text", "Y", "Yes"), ("to null", "X", None), ("from known", "X", "Yes")]
+    old, new = (spark.createDataFrame(r, "customer_id string, gender string, tech_support string") for r in (rows, changed))
+    found = silver_run_diff(old, new, ["gender", "tech_support"]).collect()
+    assert {r.customer_id: r.changed_columns for r in found} == {
+        "other text": ["gender"], "to null": ["tech_support"], "from known": ["gender"]}
