@@ -3,7 +3,7 @@
 import re
 
 from churnlake.operators.compact import compact, restore
-from churnlake.operators.compare import silver_run_diff
+from churnlake.operators.compare import reconcile, silver_run_diff
 from churnlake.plans import silver
 from churnlake.schema import ALLOWED_VALUES, STAGED_VALUES
 from tests.rows import EDGE_ROWS, raw_frame, raw_row
@@ -39,3 +39,12 @@ def test_differences_of_unusual_texts_are_found(spark):
     found = silver_run_diff(old, new, ["gender", "tech_support"]).collect()
     assert {r.customer_id: r.changed_columns for r in found} == {
         "other text": ["gender"], "to null": ["tech_support"], "from known": ["gender"]}
+
+
+def test_reconciling_tells_unusual_texts_apart(spark):
+    # Made-up texts outside the known values.
+    merged = spark.createDataFrame([("a", "X"), ("b", "X"), ("c", None), (None, "Male")], "customer_id string, gender string")
+    rebuilt = spark.createDataFrame([("a", "X"), ("b", "Y"), ("c", "X"), (None, "Male")], "customer_id string, gender string")
+    plan = reconcile(spark, merged, rebuilt, ["gender"])
+    assert dict(plan.collect()) == {"same": 2, "different": 2, "only_merged": 0, "only_extract": 0}
+    assert "_codes" in plan._jdf.queryExecution().executedPlan().toString()
