@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from churnlake.functions.parsing import PLAIN_DECIMAL
 from churnlake.functions.timing import run_instant
+from churnlake.operators.compact import compact
 from churnlake.schema import (
     ALLOWED_VALUES, CATEGORICAL_RAW_COLUMNS, FALSE_TEXTS, LINE_NUMBER, MISSING_TOKENS, RAW_COLUMNS,
     RAW_KEY, SOURCE_FILE, TRUE_TEXTS,
@@ -193,12 +194,14 @@ def duplicate_key_report(df: DataFrame, key: str = RAW_KEY,
     Keys are counted first, so only the rows of repeated keys are compared. They are
     grouped by key, file and row content, which spreads a key that holds a third of
     the rows over many tasks; copies differ when a key has more than one content
-    (NULL equal to NULL). Keys compare exactly, and NULL is one key.
+    (NULL equal to NULL). Keys compare exactly, and NULL is one key. Contents are moved and compared in their compact form.
     """
     repeated = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    rows = df.join(repeated.select("_k"), F.col(key).eqNullSafe(F.col("_k")), "left_semi").select(
+    small = compact(df.select(key, SOURCE_FILE, LINE_NUMBER, *compare), ALLOWED_VALUES)
+    content = [c for c in small.columns if c not in (key, SOURCE_FILE, LINE_NUMBER)]
+    rows = small.join(repeated.select("_k"), F.col(key).eqNullSafe(F.col("_k")), "left_semi").select(
         F.col(key).alias("_k"), F.col(SOURCE_FILE).alias("_file"), F.col(LINE_NUMBER).cast("bigint").alias("_line"),
-        F.struct(*[F.col(c) for c in compare]).alias("_row"))
+        F.struct(*content).alias("_row"))
     per_row = rows.groupBy("_k", "_file", "_row").agg(F.count(F.lit(1)).alias("_n"), F.min("_line").alias("_line"))
     per_key = per_row.groupBy("_k").agg(
         F.sum("_n").alias("row_count"),

@@ -4,6 +4,7 @@ import re
 
 from churnlake.operators.compact import compact, restore
 from churnlake.operators.compare import reconcile, silver_run_diff
+from churnlake.operators.quality import duplicate_key_report
 from churnlake.plans import silver
 from churnlake.schema import ALLOWED_VALUES, STAGED_VALUES
 from tests.rows import EDGE_ROWS, raw_frame, raw_row
@@ -48,3 +49,12 @@ def test_reconciling_tells_unusual_texts_apart(spark):
     plan = reconcile(spark, merged, rebuilt, ["gender"])
     assert dict(plan.collect()) == {"same": 2, "different": 2, "only_merged": 0, "only_extract": 0}
     assert "_codes" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_with_different_unusual_texts_conflict(spark):
+    # Made-up keys and texts.
+    rows = [raw_row(k, "1", "1.00", "1.00", "No", i, gender=g) for i, (k, g) in enumerate(
+        [("same", "X"), ("same", "X"), ("texts", "X"), ("texts", "Y"), ("null", None), ("null", "X"), ("once", "X")], 1)]
+    report = duplicate_key_report(raw_frame(spark, rows))
+    assert {r.customer_id: r.conflicting for r in report.collect()} == {"same": False, "texts": True, "null": True}
+    assert "_codes" in report._jdf.queryExecution().executedPlan().toString()
