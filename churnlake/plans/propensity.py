@@ -15,13 +15,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlake.schema import SILVER_COLUMNS
+from churnlake.operators.compact import compact, restore
+from churnlake.schema import SILVER_COLUMNS, STAGED_VALUES
 
 NUMBERS = ["tenure", "monthly_charges", "total_charges"]
 LEFT_OUT = {"customer_id", "churned", "ingestion_timestamp", "avg_monthly_revenue"}
 INPUTS = [c for c in SILVER_COLUMNS if c not in LEFT_OUT]
 TEST_SHARE = 5
 HASHED_TO = 1 << 12
+#: Encoded, so many rows take about 50 MB.
+ROWS_PER_TASK = 200_000
 
 
 def _encoded(staging: DataFrame) -> DataFrame:
@@ -35,9 +38,21 @@ def _encoded(staging: DataFrame) -> DataFrame:
                           F.coalesce(steps, F.lit("missing")).alias("tenure_step"))
 
 
+def training_rows(staging: DataFrame) -> DataFrame:
+    """The encoded rows whose ``churned`` is known.
+
+    Each pass of the fit reads them again. They take far more room than their files, so the rows are
+    dealt out evenly first, whatever the files hold.
+    """
+    known = staging.where("churned IS NOT NULL").select(*INPUTS, "customer_id", "churned")
+    tasks = known.count() // ROWS_PER_TASK + 1
+    dealt = compact(known, STAGED_VALUES).repartition(tasks, "customer_id", "tenure", "total_charges")
+    return _encoded(restore(dealt, known.columns, STAGED_VALUES))
+
+
 def train(staging: DataFrame) -> PipelineModel:
     """Fit the model to the rows whose ``churned`` is known."""
-    rows = _encoded(staging.where("churned IS NOT NULL"))
+    rows = training_rows(staging)
     inputs = [c for c in rows.columns if c not in ("customer_id", "label")]
     return Pipeline(stages=[
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_TO),

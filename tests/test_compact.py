@@ -5,7 +5,7 @@ import re
 from churnlake.operators.compact import compact, restore
 from churnlake.operators.compare import reconcile, silver_run_diff
 from churnlake.operators.quality import duplicate_key_report
-from churnlake.plans import silver
+from churnlake.plans import propensity, silver
 from churnlake.schema import ALLOWED_VALUES, STAGED_VALUES
 from tests.rows import EDGE_ROWS, raw_frame, raw_row
 
@@ -58,3 +58,11 @@ def test_copies_with_different_unusual_texts_conflict(spark):
     report = duplicate_key_report(raw_frame(spark, rows))
     assert {r.customer_id: r.conflicting for r in report.collect()} == {"same": False, "texts": True, "null": True}
     assert "_codes" in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_rows_are_dealt_out_by_number(spark, monkeypatch):
+    monkeypatch.setattr(propensity, "ROWS_PER_TASK", 3)
+    staged = silver.build_silver(raw_frame(spark, EDGE_ROWS)).coalesce(1).localCheckpoint()
+    known = staged.where("churned IS NOT NULL").count()
+    rows = propensity.training_rows(staged)
+    assert rows.rdd.getNumPartitions() == known // 3 + 1 and rows.count() == known
