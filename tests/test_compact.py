@@ -66,3 +66,11 @@ def test_training_rows_are_dealt_out_by_number(spark, monkeypatch):
     known = staged.where("churned IS NOT NULL").count()
     rows = propensity.training_rows(staged)
     assert rows.rdd.getNumPartitions() == known // 3 + 1 and rows.count() == known
+
+
+def test_every_customer_is_scored_after_dealing_out(spark, monkeypatch):
+    monkeypatch.setattr(propensity, "ROWS_PER_TASK", 3)
+    staged = silver.build_silver(raw_frame(spark, EDGE_ROWS)).localCheckpoint()
+    scores = propensity.score(staged, propensity.train(staged)).collect()
+    assert sorted(str(r.customer_id) for r in scores) == sorted(str(r.customer_id) for r in staged.collect())
+    assert all(0 <= r.churn_probability <= 1 for r in scores)
