@@ -3,7 +3,7 @@
 import re
 
 from churnlake.operators.compact import compact, restore
-from churnlake.operators.compare import reconcile, silver_run_diff
+from churnlake.operators.compare import attribute_drift, reconcile, silver_run_diff
 from churnlake.operators.quality import duplicate_key_report
 from churnlake.plans import propensity, silver
 from churnlake.schema import ALLOWED_VALUES, STAGED_VALUES
@@ -74,3 +74,11 @@ def test_every_customer_is_scored_after_dealing_out(spark, monkeypatch):
     scores = propensity.score(staged, propensity.train(staged)).collect()
     assert sorted(str(r.customer_id) for r in scores) == sorted(str(r.customer_id) for r in staged.collect())
     assert all(0 <= r.churn_probability <= 1 for r in scores)
+
+
+def test_drift_counts_unusual_texts_of_a_build(spark):
+    # Made-up genders.
+    old, new = (silver.build_silver(raw_frame(spark, [raw_row(str(i), "1", "1.00", "1.00", "No", i, gender=g) for i, g in enumerate(genders)]))
+                for genders in (("Male", "X", "X"), ("Male", "X", "Y", None)))
+    counts = {r.value: (r.old_customers, r.new_customers) for r in attribute_drift(old, new, ["gender"]).collect()}
+    assert counts == {"Male": (1, 1), "X": (2, 1), "Y": (0, 1), None: (0, 1)}
