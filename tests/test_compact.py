@@ -5,7 +5,7 @@ import re
 from churnlake.operators.compact import compact, restore
 from churnlake.operators.compare import attribute_drift, reconcile, silver_run_diff
 from churnlake.operators.quality import duplicate_key_report
-from churnlake.plans import propensity, silver
+from churnlake.plans import gold, propensity, silver
 from churnlake.schema import ALLOWED_VALUES, STAGED_VALUES
 from tests.rows import EDGE_ROWS, raw_frame, raw_row
 
@@ -82,3 +82,10 @@ def test_drift_counts_unusual_texts_of_a_build(spark):
                 for genders in (("Male", "X", "X"), ("Male", "X", "Y", None)))
     counts = {r.value: (r.old_customers, r.new_customers) for r in attribute_drift(old, new, ["gender"]).collect()}
     assert counts == {"Male": (1, 1), "X": (2, 1), "Y": (0, 1), None: (0, 1)}
+
+
+def test_gold_keeps_unusual_payment_methods_of_a_build(spark):
+    # Made-up payment methods.
+    rows = [raw_row(str(i), "1", "1.00", "1.00", "No", i, PaymentMethod=p) for i, p in enumerate(("Cheque", "Cheque", "Mailed check"))]
+    revenue = gold.revenue_analysis(silver.build_silver(raw_frame(spark, rows))).collect()
+    assert {r.payment_method: r.customer_count for r in revenue} == {"Cheque": 2, "Mailed check": 1}
