@@ -15,11 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnlake.operators.compact import compact, restore
 from churnlake.operators.dedup import keep_last
 from churnlake.operators.sequence import day_chunk, ordered_walk
 from churnlake.plans.silver import clean_change_rows
 from churnlake.schema import (
     CHANGE_ID, CHANGE_OP, CHANGED_AT, OP_DELETE, OP_UPSERT, RAW_KEY, RECEIVED_AT, SILVER_COLUMNS,
+    STAGED_VALUES,
 )
 
 ORDER = (CHANGED_AT, CHANGE_ID)
@@ -124,7 +126,9 @@ def newer_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_stored(stored: DataFrame, newer: DataFrame, run_ts=None) -> DataFrame:
     """Apply already-filtered winning changes to a stored table (see :func:`newer_changes`)."""
     keys = newer.select(F.col(RAW_KEY).alias("_k"))
-    untouched = stored.join(keys, stored["_key"] == keys["_k"], "left_anti")
+    columns = [*SILVER_COLUMNS, *STORED_EXTRA]
+    rows = compact(stored.select(*columns), STAGED_VALUES)
+    untouched = restore(rows.join(keys, rows["_key"] == keys["_k"], "left_anti"), columns, STAGED_VALUES)
     cleaned = clean_change_rows(newer.select(*newer.columns, F.col(RAW_KEY).alias("_key")), run_ts=run_ts)
     deleted = F.col(CHANGE_OP) == OP_DELETE
     applied = cleaned.select(
@@ -133,7 +137,7 @@ def merge_stored(stored: DataFrame, newer: DataFrame, run_ts=None) -> DataFrame:
         F.col("_key"), F.col(CHANGED_AT).alias("_changed_at"), F.col(CHANGE_ID).alias("_change_id"),
         deleted.alias("_deleted"),
     )
-    return untouched.select(*SILVER_COLUMNS, *STORED_EXTRA).unionByName(applied)
+    return untouched.unionByName(applied)
 
 
 def replaced_rows(stored: DataFrame, newer: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlake.operators.changes import (
-    STORED_EXTRA, from_stored, latest_changes, merge_stored, newer_changes, subscriber_history, to_stored,
+    STORED_EXTRA, from_stored, merge_stored, newer_changes, subscriber_history, to_stored,
     timed_changes,
 )
 from churnlake.functions.rounding import exact_mean, percent
@@ -54,29 +54,19 @@ def _summary_parts(live: DataFrame) -> DataFrame:
                                                   for c in SUMMARY_SUMS])
 
 
-def _write_buckets(df: DataFrame, path: str, reads_target: bool = True) -> None:
+def _write_buckets(df: DataFrame, path: str) -> None:
     """Replace the bucket partitions present in ``df`` (others stay as they are).
 
-    Rows computed from the partitions they replace are first written beside the
-    table (``reads_target``), since a folder cannot be overwritten while read.
+    ``df`` may read the partitions it replaces: Spark swaps them only once all new files are written.
     """
-    spark = df.sparkSession
-    src = df
-    side = path.rstrip("/") + ".batch"
-    if reads_target:
-        df.write.mode("overwrite").partitionBy(BUCKET).parquet(side)
-        src = spark.read.parquet(side)
-    src.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    if reads_target:
-        fsu.delete_own(spark, side)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
 
 def init_table(staging: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store a staging table in bucketed form, with its per-bucket summary sums."""
-    stored = to_stored(staging).withColumn(BUCKET, bucket_of(F.col("_key"), buckets))
-    stored.write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+    _write_buckets(to_stored(staging).withColumn(BUCKET, bucket_of(F.col("_key"), buckets)), table_path)
     live = staging.sparkSession.read.parquet(table_path).where(~F.col("_deleted"))
-    _summary_parts(live).write.mode("overwrite").partitionBy(BUCKET).parquet(_summary_path(table_path))
+    _write_buckets(_summary_parts(live), _summary_path(table_path))
 
 
 def _summary_path(table_path: str) -> str:
@@ -86,31 +76,21 @@ def _summary_path(table_path: str) -> str:
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS,
                 run_ts=None) -> int:
     """Apply one batch of changes to the bucketed table; returns the number of buckets rewritten."""
-    winners = latest_changes(timed_changes(batch)).withColumn(BUCKET, bucket_of(F.col(RAW_KEY), buckets))
-    winners = winners.persist()
-    try:
-        # One value per touched bucket: at most ``buckets`` values reach the driver.
-        touched = sorted(r[0] for r in winners.select(BUCKET).distinct().collect())
-        if not touched:
-            return 0
-        part = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        newer = newer_changes(part.drop(BUCKET), winners.drop(BUCKET))
-        merged = merge_stored(part.drop(BUCKET), newer, run_ts).withColumn(BUCKET, bucket_of(F.col("_key"), buckets))
-        _write_buckets(merged, table_path)
-        live = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched) & ~F.col("_deleted"))
-        parts = _summary_parts(live)
-        # A touched bucket left without live rows still needs its old sums replaced.
-        empty_buckets = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").join(
-            parts.select(BUCKET).distinct(), BUCKET, "left_anti")
-        blanks = empty_buckets.select(
-            BUCKET, F.lit(None).cast("string").alias("customer_segment"),
-            *[F.lit(0).cast("decimal(20,2)" if c == "_monthly_charges_sum" else
-                            "decimal(22,2)" if c == "_total_charges_sum" else "bigint").alias(c)
-              for c in SUMMARY_SUMS])
-        _write_buckets(parts.unionByName(blanks), _summary_path(table_path), reads_target=False)
-        return len(touched)
-    finally:
-        winners.unpersist()
+    # One value per touched bucket: at most ``buckets`` values reach the driver.
+    bucket = bucket_of(F.col(RAW_KEY), buckets).alias(BUCKET)
+    touched = sorted(r[0] for r in timed_changes(batch).select(bucket).distinct().collect())
+    if not touched:
+        return 0
+    part = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
+    merged = merge_stored(part, newer_changes(part, batch), run_ts)
+    _write_buckets(merged.withColumn(BUCKET, bucket_of(F.col("_key"), buckets)), table_path)
+    live = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched) & ~F.col("_deleted"))
+    parts = _summary_parts(live)
+    # A touched bucket left without live rows still needs its old sums replaced: each gets a row that counts nobody.
+    nobody = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
+        BUCKET, *[F.lit(0 if c == "_n" else None).cast(parts.schema[c].dataType).alias(c) for c in parts.columns[1:]])
+    _write_buckets(parts.unionByName(nobody), _summary_path(table_path))
+    return len(touched)
 
 
 def merge_feed_into_table(spark: SparkSession, table_path: str, changes: DataFrame,

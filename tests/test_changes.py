@@ -54,6 +54,16 @@ def test_merge_into_stored_table_is_rerunnable(spark, sf_small, workdir):
     assert _rows(read_current(spark, path)) == _rows(whole)
 
 
+def test_merge_into_stored_table_writes_each_row_once(spark, sf_small, workdir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    from churnlake.plans.changefeed import init_table, merge_batch
+    path, written, write = f"{workdir}/staging", [], DataFrameWriter.parquet
+    init_table(spark.read.parquet(f"{sf_small}/subscriber_staging.parquet"), path)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, to, *a, **k: (written.append(to), write(self, to, *a, **k))[1])
+    merge_batch(spark, path, spark.read.parquet(f"{sf_small}/subscriber_changes.parquet"))
+    assert written == [path, f"{path}.summary"]
+
+
 def test_history_and_quarantine_tables_are_rewritten_identically(spark, sf_small, workdir):
     from churnlake.plans.changefeed import write_history, write_quarantine
     staging = spark.read.parquet(f"{sf_small}/subscriber_staging.parquet")
