@@ -28,10 +28,13 @@ from churnlake.operators.measures import sum_and_count
 from churnlake.operators.quality import quarantine_cells
 from churnlake.schema import RAW_KEY, SILVER_COLUMNS
 from churnlake.sources import files as fsu
+from churnlake.sources.landing import setting
 from churnlake.sources.tables import replace_parquet
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 16  # size for about 256 MB per bucket on large tables
+#: With more buckets than this in one task, Spark sorts the rest of its rows.
+OPEN_BUCKETS = 16
 SUMMARY_SUMS = ("_n", "_churned", "_retained", "_monthly_charges_sum", "_monthly_charges_n",
                 "_total_charges_sum", "_total_charges_n", "_tenure_sum", "_tenure_n")
 
@@ -58,8 +61,10 @@ def _write_buckets(df: DataFrame, path: str) -> None:
     """Replace the bucket partitions present in ``df`` (others stay as they are).
 
     ``df`` may read the partitions it replaces: Spark swaps them only once all new files are written.
+    A task keeps the files of several buckets open, so it need not sort its rows by bucket first.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    with setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_BUCKETS)):
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
 
 
 def init_table(staging: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> None:

@@ -129,11 +129,12 @@ def read_delivered(spark: SparkSession, landing_dir: str, required: Sequence[str
 
 def one_file_per_task(spark: SparkSession):
     """Plan file scans with one file per task while the block runs (restored after)."""
-    return _setting(spark, "spark.sql.files.openCostInBytes", str(1 << 62))
+    return setting(spark, "spark.sql.files.openCostInBytes", str(1 << 62))
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str):
+def setting(spark: SparkSession, key: str, value: str):
+    """Give a Spark setting another value while the block runs (restored after)."""
     old = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -252,7 +253,7 @@ def append_history(bronze: DataFrame, history_path: str) -> None:
     overwrite, so other dates are never touched and re-landing a date leaves one copy.
     A task keeps the files of several dates open, so it need not sort its rows by date first.
     """
-    with _setting(bronze.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DATES)):
+    with setting(bronze.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_DATES)):
         (with_delivery_date(bronze).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DELIVERY_DATE).parquet(history_path))
 

@@ -64,6 +64,20 @@ def test_merge_into_stored_table_writes_each_row_once(spark, sf_small, workdir,
     assert written == [path, f"{path}.summary"]
 
 
+def test_stored_table_is_written_without_a_sort_by_bucket(spark, sf_small, workdir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    from churnlake.plans.changefeed import DEFAULT_BUCKETS, init_table
+    write, open_files = DataFrameWriter.parquet, []
+
+    def noted(self, *args, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    init_table(spark.read.parquet(f"{sf_small}/subscriber_staging.parquet"), f"{workdir}/staging")
+    assert min(open_files) >= DEFAULT_BUCKETS
+
+
 def test_history_and_quarantine_tables_are_rewritten_identically(spark, sf_small, workdir):
     from churnlake.plans.changefeed import write_history, write_quarantine
     staging = spark.read.parquet(f"{sf_small}/subscriber_staging.parquet")
