@@ -30,14 +30,16 @@ def new_customers(stored_keys: DataFrame | None, batch_bronze: DataFrame, run_ts
     """First row of every key the batch brings that is not among ``stored_keys``
     (a frame with column customer_id); keys match exactly, NULL matching NULL.
 
-    Only the key column of the stored table is read; adaptive execution picks the join.
+    Only the key column of the stored table is read; adaptive execution picks the join. The rows already lie
+    by key after the staging build, and plain equality lets a shuffled join use that. So NULL keys have a join of their own.
     """
     fresh = finish_silver(first_rows_standardized(batch_bronze), run_ts).select(*SILVER_COLUMNS)
     if stored_keys is None:
         return fresh
-    fresh = fresh.withColumn("_k", F.struct(F.col("customer_id").alias("k")))
-    stored = stored_keys.select(F.struct(F.col("customer_id").alias("k")).alias("_k"))
-    return fresh.join(stored, "_k", "left_anti").drop("_k")
+    stored = stored_keys.select(F.col("customer_id").alias("_k"))
+    stored_null = stored.where(F.col("_k").isNull()).limit(1)
+    return (fresh.join(stored, F.col("customer_id") == F.col("_k"), "left_anti")
+            .join(F.broadcast(stored_null), F.col("customer_id").isNull(), "left_anti"))
 
 
 def add_new_customers(stored: DataFrame | None, batch_bronze: DataFrame, run_ts=None) -> DataFrame:

@@ -7,6 +7,9 @@ import pytest
 
 from churnlake import jobs
 from churnlake.plans import gold, silver
+from churnlake.plans.incremental import new_customers
+from churnlake.sources.landing import setting
+from tests.rows import raw_frame, raw_row
 
 
 def _plan(df) -> str:
@@ -33,6 +36,19 @@ def test_staging_build_has_one_exchange_limited_before_it(spark, sf_small):
     assert plan.count("WindowGroupLimit") == 2  # partial before the exchange, final after
 
 
+def test_new_customers_are_shuffled_once(spark):
+    # Made-up keys.
+    raw = raw_frame(spark, [raw_row(k, "1", "1.00", "1.00", "No", i) for i, k in enumerate(["A", None, "B", "B", "C", None], 1)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for stored, new in ((["B", None, None], {"A", "C"}), (["B", "B"], {"A", "C", None}), ([], {"A", "B", "C", None})):
+            keys = spark.createDataFrame([(k,) for k in stored], "customer_id string")
+            rows = new_customers(keys, raw)
+            # One exchange for the delivered rows, one for the stored keys.
+            assert _plan(rows).count("Exchange hashpartitioning") == 2
+            found = [r.customer_id for r in rows.collect()]
+            assert set(found) == new and len(found) == len(new)
+
+
 def test_gold_scans_read_only_needed_columns(spark, sf_small):
     staging = spark.read.parquet(f"{sf_small}/subscriber_staging.parquet")
     for model in (gold.churn_summary, gold.revenue_analysis, gold.service_churn_correlation,
